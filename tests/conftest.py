@@ -66,10 +66,26 @@ def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _align_integers(a: pd.DataFrame, e: pd.DataFrame):
+    """Nullable integers come out of Spark as floats; compare them as integers."""
+    a, e = a.copy(), e.copy()
+    for c in a.columns:
+        fa, fe = pd.api.types.is_float_dtype(a[c]), pd.api.types.is_float_dtype(e[c])
+        ia, ie = pd.api.types.is_integer_dtype(a[c]), pd.api.types.is_integer_dtype(e[c])
+        if fa and ie:
+            a[c] = a[c].astype("Int64")
+        elif fe and ia:
+            e[c] = e[c].astype("Int64")
+        elif fa and fe and a[c].isna().all() and e[c].isna().all():
+            continue
+    return a, e
+
+
 def assert_frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, float_tol: float = 1e-9):
     """Equal as multisets of rows (order ignored); floats compared with a tolerance."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
+    actual, expected = _align_integers(actual, expected)
     a = _normalize(actual)
     e = _normalize(expected)
     cols = list(a.columns)
