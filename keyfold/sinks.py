@@ -81,8 +81,11 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> int:
         versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
+        return self.write_version(df, (versions[-1] + 1) if versions else 1)
+
+    def write_version(self, df: DataFrame, version: int) -> int:
+        """Write ``df`` as version ``version`` (replacing an incomplete attempt)."""
         if "://" not in self.path or self.path.startswith("file:"):
             os.makedirs(self._local(), exist_ok=True)
-        df.write.mode("error").parquet(f"{self.path}/v={version:06d}")
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version:06d}")
         return version
