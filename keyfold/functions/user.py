@@ -95,6 +95,8 @@ class Aggregate:
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], Any]
     result_type: T.DataType
+    add_grouped: Callable[[np.ndarray, np.ndarray, int], list] | None = None
+    """Optional vectorised fold: ``(group codes, values, groups) -> [acc per group]``."""
 
 
 def user_aggregate(df: DataFrame, keys: list[str], value: str, agg: Aggregate,
@@ -106,11 +108,17 @@ def user_aggregate(df: DataFrame, keys: list[str], value: str, agg: Aggregate,
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for pdf in batches:
-            for k, grp in pdf.groupby(keys, sort=False, dropna=False):
-                k = k if isinstance(k, tuple) else (k,)
-                acc = accs.get(k)
-                acc = agg.create() if acc is None else acc
-                accs[k] = agg.add(acc, grp[value].to_numpy())
+            codes, uniques = pd.MultiIndex.from_frame(pdf[keys]).factorize()
+            values = pdf[value].to_numpy()
+            if agg.add_grouped is not None:
+                folded = agg.add_grouped(codes, values, len(uniques))
+            else:
+                order = np.argsort(codes, kind="stable")
+                bounds = np.flatnonzero(np.diff(codes[order])) + 1
+                folded = [agg.add(agg.create(), part) for part in np.split(values[order], bounds)]
+            for k, acc in zip(uniques, folded):
+                k = tuple(None if pd.isna(v) else v for v in k)
+                accs[k] = acc if k not in accs else agg.merge(accs[k], acc)
         if accs:
             rows = [(*k, pickle.dumps(acc)) for k, acc in accs.items()]
             yield pd.DataFrame(rows, columns=[*keys, "_acc"])
@@ -161,6 +169,15 @@ def welford() -> Aggregate:
         n, mean, m2 = acc
         return {"n": n, "mean": mean if n else None, "stddev": (m2 / (n - 1)) ** 0.5 if n > 1 else None}
 
+    def add_grouped(codes, values, groups):
+        valid = ~pd.isna(values)
+        codes, values = codes[valid], values[valid].astype("float64")
+        n = np.bincount(codes, minlength=groups)
+        total = np.bincount(codes, weights=values, minlength=groups)
+        mean = np.divide(total, n, out=np.zeros(groups), where=n > 0)
+        m2 = np.bincount(codes, weights=(values - mean[codes]) ** 2, minlength=groups)
+        return [(int(a), float(b), float(c)) for a, b, c in zip(n, mean, m2)]
+
     out = T.StructType([T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()),
                         T.StructField("stddev", T.DoubleType())])
-    return Aggregate(lambda: (0, 0.0, 0.0), add, merge, result, out)
+    return Aggregate(lambda: (0, 0.0, 0.0), add, merge, result, out, add_grouped)

@@ -78,3 +78,18 @@ def test_exceedance_model_counts_and_held_out(spark):
     brier_model = float(np.mean((np.asarray(p) - y) ** 2))
     brier_const = float(np.mean(((train["x"] > 50).mean() - y) ** 2))
     assert brier_model < brier_const
+
+
+def test_user_aggregate_generic_path_equals_vectorised(spark):
+    import dataclasses
+
+    from keyfold.functions.user import user_aggregate, welford
+    directory = scale_dirs()[0]
+    rows = user.valued_readings(spark, directory).select("source_id", "x")
+    fast = user_aggregate(rows, ["source_id"], "x", welford(), "s").select("source_id", "s.*")
+    slow = user_aggregate(rows, ["source_id"], "x", dataclasses.replace(welford(), add_grouped=None), "s") \
+        .select("source_id", "s.*")
+    a = fast.toPandas().sort_values("source_id").reset_index(drop=True)
+    b = slow.toPandas().sort_values("source_id").reset_index(drop=True)
+    assert (a["n"] == b["n"]).all()
+    assert np.allclose(a["mean"], b["mean"]) and np.allclose(a["stddev"].fillna(0), b["stddev"].fillna(0))
