@@ -13,6 +13,7 @@ from keyfold.functions.keys import parity
 from keyfold.operators import threshold
 from keyfold.operators.dedup import keep_once
 from keyfold.operators.scan import Running, running
+from keyfold.sinks import write_and_read
 from keyfold.sources.tables import read_readings
 
 ORDER = ["arrival_time", "reading_id"]
@@ -64,15 +65,28 @@ SELECT source_id, parity, reading_id, history FROM h WHERE x > 50
 """
 
 
-def valued_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct readings with a non-null value."""
-    readings = read_readings(spark, data_dir)
-    return keep_once(readings, "reading_id").filter(F.col("x").isNotNull())
+def distinct_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
+    """Each reading once.
+
+    With ``staged`` the result is written once as Parquet in the shared work
+    folder and read back.  Jobs that pass over their input several times
+    (hot-key statistics, segment windows, carried totals) then re-read a
+    column-pruned file instead of repeating the replay-removal shuffle --
+    column pruning gives each pass a different shuffle, so Spark could not
+    reuse one.
+    """
+    distinct = keep_once(read_readings(spark, data_dir), "reading_id")
+    return write_and_read(spark, distinct, "distinct_readings") if staged else distinct
+
+
+def valued_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
+    """Distinct readings with a non-null value (see :func:`distinct_readings`)."""
+    return distinct_readings(spark, data_dir, staged).filter(F.col("x").isNotNull())
 
 
 def source_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Per source, running count and 64-bit running sum in arrival order."""
-    rows = valued_readings(spark, data_dir).select("reading_id", "source_id", "arrival_time", "x")
+    rows = valued_readings(spark, data_dir, staged=True).select("reading_id", "source_id", "arrival_time", "x")
     out = running(rows, ["source_id"], ORDER, [
         Running("running_count", "count", F.lit(1)),
         Running("running_sum", "sum", F.col("x").cast("long")),
@@ -86,7 +100,7 @@ def parity_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataF
     Three keys for all rows: every key is hot, and the segmented scan spreads
     each over ``ceil(rows / hot_rows)`` tasks.
     """
-    rows = (valued_readings(spark, data_dir)
+    rows = (valued_readings(spark, data_dir, staged=True)
             .select("reading_id", "arrival_time", "x", parity("x").alias("key")))
     out = running(rows, ["key"], ORDER, [Running("running_sum", "sum", F.col("x").cast("long"))],
                   **scan_opts)
@@ -94,7 +108,7 @@ def parity_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataF
 
 
 def _grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (valued_readings(spark, data_dir)
+    return (valued_readings(spark, data_dir, staged=True)
             .select("source_id", parity("x").alias("parity"), "reading_id", "arrival_time", "x"))
 
 

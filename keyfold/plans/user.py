@@ -58,7 +58,7 @@ def user_defined_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transitions(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Each valued reading with its source's previous value (arrival order)."""
-    rows = valued_readings(spark, data_dir).select("reading_id", "source_id", "arrival_time", "x")
+    rows = valued_readings(spark, data_dir, staged=True).select("reading_id", "source_id", "arrival_time", "x")
     prev = running(rows, ["source_id"], ORDER, [Running("prev_x", "last", F.col("x"))],
                    inclusive=False, **scan_opts)
     return prev.filter(F.col("prev_x").isNotNull())
