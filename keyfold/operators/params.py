@@ -32,7 +32,7 @@ from keyfold.operators.scan import Running, running
 
 DEFAULT_MULTIPLIER = 2
 ACK = 999
-BROADCAST_MAX_INTERVALS = 2_000_000
+BROADCAST_MAX_INTERVALS = 1_000_000
 
 
 def accepted(draw: Column | str = "draw", val: Column | str = "val", threshold: float = 0.5) -> Column:

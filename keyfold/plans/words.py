@@ -146,17 +146,25 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.histogram(toks, by=["window_start"])
 
 
-def top_words_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_words_per_day(spark: SparkSession, data_dir: str, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` most frequent words of each UTC day (ties by word).
 
-    Counts per (day, word) come from a partial aggregate; the ranking window
-    then sees one row per distinct word of a day, not one per token.
+    Counts per (day, word) come from a partial aggregate.  Ranking is two-
+    stage so no task ranks a whole day's vocabulary: the top ``k`` of each
+    (day, word-hash bucket), then the top ``k`` of those at most
+    ``k * buckets`` candidates per day -- the day's top ``k`` are always among
+    them.
     """
     toks = _token_rows(spark, data_dir, keep=["received_at"])
     counts = W.histogram(toks.withColumn("day", F.to_date("received_at")).drop("received_at"),
                          by=["day"])
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("count").desc(), "word"))
-    return (counts.withColumn("rank", rank).filter(F.col("rank") <= k)
+    by_count = [F.col("count").desc(), F.col("word")]
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
+    local = (counts.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_b").orderBy(*by_count)))
+             .filter(F.col("_r") <= k))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*by_count))
+    return (local.withColumn("rank", rank).filter(F.col("rank") <= k)
             .select("day", "rank", "word", "count"))
 
 
