@@ -17,9 +17,10 @@ the whole job.  Here each hot key is cut into time segments:
    one shuffle of the rows, tasks bounded by segment size.
 4. Per-segment totals of hot keys (a partial aggregate), turned into an
    exclusive prefix over the segments of each key: a table of at most
-   ``max_hot_keys * max_segments`` rows (512 * 1024 by default, a few tens of
-   MB), broadcast and combined with the in-segment values.  Only associative aggregates (count, sum, min, max,
-   last non-null) are offered, which is what makes the combination exact.
+   ``max_hot_keys * max_segments`` rows (512 * 1024 by default, a few tens
+   of MB), broadcast and combined with the in-segment values.  Only
+   associative aggregates (count, sum, min, max, last non-null) are offered,
+   which is what makes the combination exact.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 Reading ingestion makes one pass: keep each reading once, check it against
 the registry and the value range, and write the curated rows and the rejected
 ones (with the first broken rule) side by side, partitioned by arrival date.
-Overwriting the output makes a rerun replace it, never duplicate it.
+Each run writes a new version of the output and readers take the newest, so
+a rerun replaces the tables, never duplicates them, and deletes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from keyfold.operators import quality as Q
 from keyfold.session import new_run_dir
-from keyfold.sinks import write_table
+from keyfold.sinks import VersionedTable, write_table
 from keyfold.sources.tables import READINGS_SCHEMA, read_readings, read_sources, read_text_lines
 
 CURATED = "curated"
@@ -66,7 +67,9 @@ FROM text_lines GROUP BY 1, 2
 
 
 def ingest_readings(readings: DataFrame, sources: DataFrame, out_dir: str) -> str:
-    """Validate distinct readings and write ``out_dir/outcome={curated,quarantine}``.
+    """Validate distinct readings and write the next version of ``out_dir``.
+
+    The version folder holds ``outcome={curated,quarantine}/arrival_date=...``.
 
     One write partitioned by outcome and arrival date: the curated table and
     the quarantine table are sibling folders produced by the same job from one
@@ -77,7 +80,8 @@ def ingest_readings(readings: DataFrame, sources: DataFrame, out_dir: str) -> st
     # Rebalance (not repartition): adaptive execution splits a busy date into
     # several tasks of the advisory size, so files stay large but no date is
     # written by a single task.
-    write_table(validated.hint("rebalance", "outcome", "arrival_date"), out_dir, ["outcome", "arrival_date"])
+    table = VersionedTable(readings.sparkSession, out_dir)
+    table.write(validated.hint("rebalance", "outcome", "arrival_date"), ["outcome", "arrival_date"])
     return out_dir
 
 
@@ -85,15 +89,24 @@ _STAGED_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("reason",
                                T.StructField("arrival_date", T.DateType())])
 
 
+def _latest(spark: SparkSession, out_dir: str) -> str:
+    latest = VersionedTable(spark, out_dir).latest_path()
+    if latest is None:
+        raise FileNotFoundError(f"no complete ingestion output under {out_dir}")
+    return latest
+
+
 def read_curated(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/outcome={CURATED}"
+    """The curated table of the newest ingestion run."""
+    path = f"{_latest(spark, out_dir)}/outcome={CURATED}"
     schema = _STAGED_SCHEMA
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .select(*READINGS_SCHEMA.fieldNames(), "arrival_date"))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/outcome={QUARANTINE}"
+    """The quarantine table of the newest ingestion run."""
+    path = f"{_latest(spark, out_dir)}/outcome={QUARANTINE}"
     schema = _STAGED_SCHEMA
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .select(*READINGS_SCHEMA.fieldNames(), "reason"))
@@ -115,8 +128,11 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_values(spark: SparkSession, input_path: str, output_path: str) -> str:
-    """Copy raw reading files, read with the declared schema, to a Parquet folder."""
-    spark.read.schema(READINGS_SCHEMA).parquet(input_path).write.mode("overwrite").parquet(output_path)
+    """Copy raw reading files, read with the declared schema, to a new Parquet folder.
+
+    An existing ``output_path`` is an error: the export never replaces data.
+    """
+    write_table(spark.read.schema(READINGS_SCHEMA).parquet(input_path), output_path)
     return output_path
 
 

@@ -1,8 +1,11 @@
 """Sinks: Parquet tables written whole, by partition, or as versions.
 
-``overwrite`` makes a rerun replace its output instead of adding to it, and
-Spark's commit protocol publishes a table only after every task succeeded, so
-a lost executor never leaves half a table behind.
+Nothing here deletes data.  A table that a rerun must replace is a
+:class:`VersionedTable`: each run writes a new version folder and readers take
+the newest complete one.  Spark's commit protocol publishes a folder (and its
+``_SUCCESS`` marker) only after every task succeeded, so a lost executor
+never leaves half a table visible; :func:`write_once` uses that marker to make
+retried writes idempotent without removing anything.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from keyfold.session import new_run_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
+                mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet at ``path`` (optionally partitioned); return the path."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -25,6 +28,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
+    fs, folder, jvm = _fs_path(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to ``path`` unless a committed output is already there.
+
+    A retry after a failure finds either a committed folder (and skips) or
+    only uncommitted leftovers, which readers ignore; appending then adds the
+    one committed copy.  Returns whether it wrote.
+    """
+    if is_complete(df.sparkSession, path):
+        return False
+    write_table(df, path, partition_by, mode="append")
+    return True
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, name: str,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back.
@@ -79,13 +107,21 @@ class VersionedTable:
             return None
         return self.spark.read.schema(schema).parquet(f"{self.path}/v={versions[-1]:06d}")
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version; the previous ones stay untouched."""
         versions = self.versions()
-        return self.write_version(df, (versions[-1] + 1) if versions else 1)
+        return self.write_version(df, (versions[-1] + 1) if versions else 1, partition_by)
 
-    def write_version(self, df: DataFrame, version: int) -> int:
-        """Write ``df`` as version ``version`` (replacing an incomplete attempt)."""
+    def write_version(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as version ``version`` unless that version is already complete."""
         if "://" not in self.path or self.path.startswith("file:"):
             os.makedirs(self._local(), exist_ok=True)
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version:06d}")
+        write_once(df, self.version_path(version), partition_by)
         return version
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:06d}"
+
+    def latest_path(self) -> str | None:
+        versions = self.versions()
+        return self.version_path(versions[-1]) if versions else None

@@ -84,3 +84,21 @@ def test_loop_limit_raises(spark):
         iterate_until(df, lambda s: s.assign(y=s["y"] - 1), lambda s: s["y"] <= 0, ["y"],
                       max_passes=10).collect()
     assert LoopLimitExceeded
+
+
+def test_ingest_rerun_replaces_and_export_refuses_existing(spark):
+    import tempfile
+
+    from keyfold.sources.tables import read_readings, read_sources
+    directory = scale_dirs()[0]
+    out = f"{tempfile.mkdtemp(prefix='ingest-rerun-')}/readings"
+    readings, sources = read_readings(spark, directory), read_sources(spark, directory)
+    ingest.ingest_readings(readings, sources, out)
+    first = ingest.read_curated(spark, out).toPandas()
+    ingest.ingest_readings(readings, sources, out)
+    again = ingest.read_curated(spark, out).toPandas()
+    assert len(first) == len(again) == duck_query(ingest.READINGS_INGEST_SQL, directory).shape[0]
+    export = f"{tempfile.mkdtemp(prefix='export-')}/readings"
+    ingest.export_values(spark, f"{directory}/readings.parquet", export)
+    with pytest.raises(Exception):
+        ingest.export_values(spark, f"{directory}/readings.parquet", export)
