@@ -60,3 +60,24 @@ def line_defects(text: Column) -> dict[str, Column]:
         "over_10k": F.length(text) > 10_000,
         "no_tokens": F.coalesce(F.size(tokens(text)) == 0, F.lit(True)),
     }
+
+
+# Documented value range of each (cleaned) source kind: lowest, highest.
+KIND_RANGES = {
+    "random": (0, 99),
+    "timestamped": (0, 99),
+    "slow_random": (0, 9),
+    "constant": (1, 2),
+}
+TEXT_KIND = "text"
+OUTSIDE_KIND_RANGE = "outside_kind_range"
+TEXT_SOURCE = "text_source"
+
+
+def kind_reason(kind: Column, x: Column) -> Column:
+    """Why a value breaks its source kind's range, or null when it does not."""
+    outside = F.lit(False)
+    for name, (lo, hi) in KIND_RANGES.items():
+        outside = outside | ((kind == name) & ((x < lo) | (x > hi)))
+    return (F.when(kind == TEXT_KIND, F.lit(TEXT_SOURCE))
+            .when(outside, F.lit(OUTSIDE_KIND_RANGE)))

@@ -53,6 +53,22 @@ SELECT source_id, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name,
 FROM sources
 """
 
+KIND_RANGE_VIOLATIONS_SQL = r"""
+WITH s AS (
+  SELECT source_id, lower(regexp_replace(kind, '^\s+|\s+$', '', 'g')) AS kind FROM sources
+),
+r AS (
+  SELECT DISTINCT reading_id, source_id, x FROM readings WHERE x IS NOT NULL
+)
+SELECT reading_id, source_id, kind, x,
+       CASE WHEN kind = 'text' THEN 'text_source' ELSE 'outside_kind_range' END AS reason
+FROM r JOIN s USING (source_id)
+WHERE kind = 'text'
+   OR (kind IN ('random', 'timestamped') AND (x < 0 OR x > 99))
+   OR (kind = 'slow_random' AND (x < 0 OR x > 9))
+   OR (kind = 'constant' AND (x < 1 OR x > 2))
+"""
+
 TEXT_LINE_QUALITY_REPORT_SQL = r"""
 SELECT source_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS lines,
@@ -155,3 +171,16 @@ def text_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (lines.groupBy("source_id", F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  *[F.count(F.when(flag, 1)).alias(name) for name, flag in defects.items()]))
+
+
+def kind_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valued readings outside their source kind's documented range.
+
+    Kinds come from the cleaned registry (trimmed, lower-cased); text sources
+    never send readings, so any reading from one is reported.  Unknown sources
+    and null values are the quarantine's business and give no row here.
+    """
+    readings = read_readings(spark, data_dir).filter(F.col("x").isNotNull()).dropDuplicates(["reading_id"])
+    kinds = Q.clean_registry(read_sources(spark, data_dir)).select("source_id", "kind")
+    checked = readings.join(kinds, "source_id").withColumn("reason", Q.kind_reason(F.col("kind"), F.col("x")))
+    return checked.filter(F.col("reason").isNotNull()).select("reading_id", "source_id", "kind", "x", "reason")

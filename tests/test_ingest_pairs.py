@@ -16,6 +16,7 @@ CASES = [
     (ingest.value_export, ingest.VALUE_EXPORT_SQL),
     (ingest.source_registry_clean, ingest.SOURCE_REGISTRY_CLEAN_SQL),
     (ingest.text_line_quality_report, ingest.TEXT_LINE_QUALITY_REPORT_SQL),
+    (ingest.kind_range_violations, ingest.KIND_RANGE_VIOLATIONS_SQL),
     (generators.random_source, generators.RANDOM_SOURCE_SQL),
     (generators.constant_source, generators.CONSTANT_SOURCE_SQL),
     (pairs.countdown_iterate, pairs.COUNTDOWN_ITERATE_SQL),
