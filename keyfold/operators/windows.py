@@ -24,6 +24,12 @@ def ordered_concat(value: str, order: list[str], separator: str = SEPARATOR) ->
                   f"(ORDER BY {', '.join(order)})")
 
 
+def ordered_list(value: str, order: list[str]) -> Column:
+    """Values in ``order``, duplicates kept, as an array (an aggregate)."""
+    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    return F.transform(ordered, lambda s: s["_v"])
+
+
 def window_aggregates(rows: DataFrame, keys: list[str], time_col: str, size_us: int, value: str,
                       order: list[str], seed: int = SEED) -> DataFrame:
     """Per ``keys`` and window: ``count, sum, seeded_sum, values``."""
