@@ -7,8 +7,9 @@ the whole job.  Here each hot key is cut into time segments:
 
 1. ``stats``: one partial aggregate per key (count, first and last time).
    Keys over ``hot_rows`` rows are *hot*; at most ``max_hot_keys`` of them
-   (the largest) are kept, so the table is bounded and safe to broadcast.
-   Keys beyond that bound stay whole -- still exact, just not split.
+   (the largest) are kept, so the table is bounded: it is collected once and
+   broadcast.  Keys beyond that bound stay whole -- still exact, just not
+   split.  With no hot key the job is a plain window with one shuffle.
 2. A hot key's rows get a segment number from their time: equal-width time
    slices, ``ceil(count / hot_rows)`` of them (at most ``max_segments``).
    Cold keys are one segment.  Segments are monotone in the order, so every
@@ -68,20 +69,34 @@ def hot_keys(df: DataFrame, keys: list[str], time_us: Column, *, hot_rows: int =
                     .cast("long").alias("_nseg")))
 
 
-def assign_segments(df: DataFrame, keys: list[str], time_col: Column | str, *,
-                    hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                    max_segments: int = MAX_SEGMENTS) -> DataFrame:
-    """Add ``_seg`` (segment number, monotone in time within a key) and ``_hot``."""
+def segment(df: DataFrame, keys: list[str], time_col: Column | str, *, hot_rows: int = HOT_ROWS,
+            max_hot_keys: int = MAX_HOT_KEYS, max_segments: int = MAX_SEGMENTS) -> tuple[DataFrame, bool]:
+    """Add ``_seg`` (segment number, monotone in time within a key) and ``_hot``.
+
+    The hot-key table has at most ``max_hot_keys`` rows, so it is collected
+    to the driver once and broadcast as a local relation; the statistics pass
+    is not recomputed later.  Returns the rows and whether any key is hot --
+    without hot keys the callers skip the segment machinery entirely.
+    """
     time_us = micros(time_col)
     base = df.withColumn(_T, time_us)
     hot = hot_keys(base, keys, F.col(_T), hot_rows=hot_rows, max_hot_keys=max_hot_keys,
                    max_segments=max_segments)
-    joined = base.join(F.broadcast(hot), on=keys, how="left")
+    rows = hot.collect()
+    if not rows:
+        return (df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))), False
+    hot_local = df.sparkSession.createDataFrame(rows, hot.schema)
+    joined = base.join(F.broadcast(hot_local), on=keys, how="left")
     seg = F.when(F.col("_nseg").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(F.floor((F.col(_T) - F.col("_tmin")).cast("double") * F.col("_nseg")
                         / F.col("_span")).cast("long"), F.col("_nseg") - F.lit(1)))
     return (joined.withColumn(SEG, seg).withColumn(HOT, F.col("_nseg").isNotNull())
-            .drop("_tmin", "_span", "_nseg", _T))
+            .drop("_tmin", "_span", "_nseg", _T)), True
+
+
+def assign_segments(df: DataFrame, keys: list[str], time_col: Column | str, **opts) -> DataFrame:
+    """Rows with ``_seg`` and ``_hot`` (see :func:`segment`)."""
+    return segment(df, keys, time_col, **opts)[0]
 
 
 def _local(agg: Running) -> Column:
@@ -133,11 +148,14 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     the frame ends at the current row, otherwise just before it.
     """
     order_cols = [F.col(c) for c in order]
-    seg_df = assign_segments(df, keys, time_col or order[0], hot_rows=hot_rows,
-                             max_hot_keys=max_hot_keys, max_segments=max_segments)
+    seg_df, has_hot = segment(df, keys, time_col or order[0], hot_rows=hot_rows,
+                              max_hot_keys=max_hot_keys, max_segments=max_segments)
     frame = (Window.partitionBy(*keys, SEG).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = seg_df.select("*", *[_local(a).over(frame).alias(f"_l_{a.name}") for a in aggs])
+    if not has_hot:
+        return local.select(*[F.col(c) for c in df.columns],
+                            *[F.col(f"_l_{a.name}").alias(a.name) for a in aggs])
 
     totals = (seg_df.filter(F.col(HOT)).groupBy(*keys, SEG)
               .agg(*[_total(a, order_cols).alias(f"_t_{a.name}") for a in aggs]))
@@ -146,7 +164,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
                                          .alias(f"_c_{a.name}") for a in aggs])
 
     out = local.join(F.broadcast(carry), on=[*keys, SEG], how="left")
-    result = out.select(*[F.col(c) for c in df.columns],
-                        *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name)
-                          for a in aggs])
-    return result
+    return out.select(*[F.col(c) for c in df.columns],
+                      *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name)
+                        for a in aggs])
