@@ -78,8 +78,21 @@ def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sources")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than there are cores.
+
+    A single large file with one row group is read by one task; text jobs do
+    CPU-heavy work per row (case mapping, regex split) before their first
+    shuffle, so such an input is redistributed first.  Inputs that already
+    have enough partitions -- any input at scale -- are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    """Text lines, spread over the cores when the files are few (see :func:`spread`)."""
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def read_param_updates(spark: SparkSession, data_dir: str) -> DataFrame:
