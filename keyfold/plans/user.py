@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ def in_range(pdf: pd.DataFrame) -> pd.Series:
 
 
 def parity_key(pdf: pd.DataFrame) -> pd.Series:
-    """Caller key selector: x modulo 2 with the sign of x."""
-    return pdf["x"].astype("int64").apply(lambda v: int(v) % 2 if v >= 0 else -(-int(v) % 2))
+    """Caller key selector: x modulo 2 with the sign of x (``fmod`` keeps the dividend's sign)."""
+    return pd.Series(np.fmod(pdf["x"].to_numpy(dtype="int64"), 2), index=pdf.index)
 
 
 def scale(pdf: pd.DataFrame) -> pd.DataFrame:
