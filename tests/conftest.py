@@ -57,7 +57,7 @@ def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, datetime.date):
+        elif s.dtype == object and s.notna().any() and isinstance(s.dropna().iloc[0], datetime.date):
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: tuple(int(e) if e is not None else None for e in v)

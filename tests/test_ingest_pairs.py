@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_frames_equal, duck_query, scale_dirs
 from keyfold.operators.iterate import LoopLimitExceeded, countdown, iterate_until
