@@ -27,6 +27,11 @@ def micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+
+
 def window_start(ts: Column | str, size_us: int) -> Column:
     """Start of the epoch-aligned, half-open tumbling window holding ``ts``."""
     us = micros(ts)

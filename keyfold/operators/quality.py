@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.keys import utc_date
+
 from keyfold.functions.text import tokens
 
 # Reasons a reading is rejected, in the order they are checked.
@@ -36,7 +38,7 @@ def validate_readings(readings: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.select(
         *readings.columns,
         reading_reason(F.coalesce(F.col("_known"), F.lit(False)), F.col("x")).alias("reason"),
-        F.to_date("arrival_time").alias("arrival_date"))
+        utc_date("arrival_time").alias("arrival_date"))
 
 
 def trim_space(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import MICROS_PER_HOUR, window_start
+from keyfold.functions.keys import MICROS_PER_HOUR, utc_date, window_start
 from keyfold.operators import sketches as S
 from keyfold.operators import words as W
 from keyfold.plans.running import valued_readings
@@ -48,7 +48,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and UTC arrival day: exact count, approximate median and 90th percentile."""
     rows = valued_readings(spark, data_dir)
     q = S.quantiles("x", [0.5, 0.9])
-    return (rows.groupBy("source_id", F.to_date("arrival_time").alias("day"))
+    return (rows.groupBy("source_id", utc_date("arrival_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("source_id", "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from keyfold.functions.keys import utc_date
 from pyspark.sql import types as T
 
 from keyfold.operators import quality as Q
@@ -168,7 +170,7 @@ def text_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line source and UTC day: lines and counts of each text defect."""
     lines = read_text_lines(spark, data_dir)
     defects = Q.line_defects(F.col("text"))
-    return (lines.groupBy("source_id", F.to_date("received_at").alias("day"))
+    return (lines.groupBy("source_id", utc_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  *[F.count(F.when(flag, 1)).alias(name) for name, flag in defects.items()]))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import MICROS_PER_HOUR, window_start
+from keyfold.functions.keys import MICROS_PER_HOUR, utc_date, window_start
 from keyfold.functions.text import tokens
 from keyfold.operators import words as W
 from keyfold.sources.tables import read_text_lines
@@ -156,7 +156,7 @@ def top_words_per_day(spark: SparkSession, data_dir: str, k: int = 10, buckets:
     them.
     """
     toks = _token_rows(spark, data_dir, keep=["received_at"])
-    counts = W.histogram(toks.withColumn("day", F.to_date("received_at")).drop("received_at"),
+    counts = W.histogram(toks.withColumn("day", utc_date("received_at")).drop("received_at"),
                          by=["day"])
     by_count = [F.col("count").desc(), F.col("word")]
     bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))

@@ -61,3 +61,15 @@ def test_validity_intervals_tile_each_model(spark):
         assert g["valid_to"].isna().sum() == 1
         assert (g["valid_to"].iloc[:-1].to_numpy() == g["valid_from"].iloc[1:].to_numpy()).all()
         assert pd.isna(g["valid_to"].iloc[-1])
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    from keyfold.plans import ingest
+    directory = scale_dirs()[0]
+    utc = ingest.text_line_quality_report(spark, directory).toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = ingest.text_line_quality_report(spark, directory).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_frames_equal(other, utc)
