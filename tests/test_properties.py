@@ -73,3 +73,13 @@ def test_days_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_frames_equal(other, utc)
+
+
+def test_each_firing_is_a_prefix_of_the_next(spark):
+    directory = scale_dirs()[-1]
+    hist = running.threshold_history(spark, directory, hot_rows=300).toPandas()
+    hist["n"] = hist["history"].map(len)
+    for _, g in hist.groupby(["source_id", "parity"]):
+        lists = [list(h) for h in g.sort_values("n")["history"]]
+        for a, b in zip(lists, lists[1:]):
+            assert len(a) < len(b) and b[: len(a)] == a
