@@ -65,18 +65,31 @@ SELECT source_id, parity, reading_id, history FROM h WHERE x > 50
 """
 
 
+# Inputs larger than this (Catalyst's size estimate of the raw files) are
+# staged before multi-pass jobs; smaller ones are cheaper to recompute.
+STAGE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes for a plain scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def distinct_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
     """Each reading once.
 
-    With ``staged`` the result is written once as Parquet in the shared work
-    folder and read back.  Jobs that pass over their input several times
+    With ``staged``, a large input is written once as Parquet in the shared
+    work folder and read back.  Jobs that pass over their input several times
     (hot-key statistics, segment windows, carried totals) then re-read a
     column-pruned file instead of repeating the replay-removal shuffle --
     column pruning gives each pass a different shuffle, so Spark could not
-    reuse one.
+    reuse one.  Inputs under :data:`STAGE_MIN_BYTES` are recomputed instead.
     """
-    distinct = keep_once(read_readings(spark, data_dir), "reading_id")
-    return write_and_read(spark, distinct, "distinct_readings") if staged else distinct
+    raw = read_readings(spark, data_dir)
+    distinct = keep_once(raw, "reading_id")
+    if staged and estimated_bytes(raw) >= STAGE_MIN_BYTES:
+        return write_and_read(spark, distinct, "distinct_readings")
+    return distinct
 
 
 def valued_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:

@@ -37,3 +37,12 @@ def test_history_laws(spark):
         | (F.array_max("history") != F.col("history_max")))
     assert bad.count() == 0
     assert joined.count() == hist.count() == summary.count()
+
+
+def test_staged_input_gives_the_same_rows(spark, monkeypatch):
+    directory = scale_dirs()[0]
+    whole = running.source_running_sum(spark, directory).toPandas()
+    monkeypatch.setattr(running, "STAGE_MIN_BYTES", 0)
+    staged = running.source_running_sum(spark, directory)
+    assert any("distinct_readings" in f for f in staged.inputFiles())
+    assert_frames_equal(staged.toPandas(), whole)
