@@ -40,7 +40,7 @@ def test_ingest_partitions_every_reading_once(spark):
 
 
 def brute_force_loop(y, step, exit_test, max_passes=10_000):
-    """Reference loop, one record at a time."""
+    """Plain loop, one record at a time."""
     passes = 0
     while True:
         y = step(y)

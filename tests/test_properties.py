@@ -20,7 +20,7 @@ from keyfold.plans import params, running, watermarks
 ALPHABET = "aZ09_ -',.\t\r\néçΣσДİKßﬁ😀３"
 
 
-def reference_tokens(text: str) -> list[str]:
+def expected_tokens(text: str) -> list[str]:
     return [t for t in re.split(r"[^A-Za-z0-9_]+", text.lower()) if t]
 
 
@@ -30,7 +30,7 @@ def test_tokens_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     got = {r.id: r.t for r in df.select("id", tokens("text").alias("t")).collect()}
     for i, text in enumerate(texts):
-        assert got[i] == reference_tokens(text), text
+        assert got[i] == expected_tokens(text), text
 
 
 def test_running_sum_does_not_depend_on_partitioning(spark):
