@@ -1,0 +1,13 @@
+"""Fixtures shared by the corpus tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from keyfold.llm.tokens import tokenizer_file
+
+
+@pytest.fixture(scope="session")
+def vocabulary() -> str:
+    """A public lower-casing byte-pair vocabulary, from ``$TOKENIZER_DIR``."""
+    return tokenizer_file("word_bpe_49k.json")
