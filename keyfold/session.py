@@ -8,7 +8,6 @@ test) does :func:`work_dir` create a private temporary folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,22 +41,21 @@ def build_session(app_name: str = "keyfold", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir); set
-    a private temporary folder only when neither is configured.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
+    local session without either gets a private temporary folder; on a cluster
+    that would be another folder on every machine, so it is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="keyfold-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under :func:`work_dir` for one job run."""
-    path = f"{work_dir(spark)}/keyfold-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique folder path under :func:`work_dir` for one job run; Spark creates it on writing."""
+    return f"{work_dir(spark)}/keyfold-runs/{name}-{uuid.uuid4().hex[:12]}"
