@@ -7,21 +7,22 @@ Equal bins of two sketches estimate the similarity of the sets.  Documents that
 agree in a whole band of bins are candidates, and every link is confirmed on the
 full sets.
 
-Only whole groups are ever compared: copies with one set are a single
-representative, candidates are first linked to the first member of their band,
-and the members still apart are then compared in blocks of bounded size.
+Documents with one set are a single representative.  Candidates whose sketches
+agree well enough form clusters, and only clustered documents have their full
+sets built and compared, in blocks of bounded size and only until the members of
+a cluster are connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.groups import connected_components, pair_blocks, sorted_groups
+from keyfold.llm.groups import connected_components, keep_possible, pair_blocks, sorted_groups
 from keyfold.llm.hashing import mix, shingle_sets, text_slices
 from keyfold.sinks import write_and_read
 
@@ -79,42 +80,42 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Dat
     return docs.mapInArrow(run, "id long, n_shingles long, set_id binary, bands array<long>, signature binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose full sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column("left_set"), batch.column("right_set")
-            keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                    for x, y in zip(left, right)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("items").alias("right_set")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("items").alias("left_set")), "a"))
-    return both.select("a", "b", "left_set", "right_set").mapInArrow(run, "a long, b long")
-
+def _join_rows(group: pa.Table, doubt: float, confirm: Callable[[int, int], bool] | None) -> pa.RecordBatch:
+    """Links that connect the rows of a group whose sketches agree in ``doubt`` of their bins.
 
-def _across(members: DataFrame, doubt: float) -> DataFrame:
-    """Pairs of one band with different components whose sketches may still be similar.
-
-    ``doubt`` is the share of equal bins below which a pair is surely apart.
+    A pair is tested with ``confirm`` only while its two rows are not connected
+    yet, so copies of one text cost one test each.
     """
+    ids = group.column("id").to_numpy()
+    block = group.column("block").to_numpy()
+    signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+    one_block = group.column("left_block")[0].as_py() == group.column("right_block")[0].as_py()
+    label = np.arange(len(ids))
+    found = []
+    for i in range(1, len(ids)):
+        at = np.arange(i) if one_block else np.flatnonzero(block[:i] != block[i])
+        alike = (signs[at] == signs[i]).mean(axis=1)
+        order = np.argsort(-alike, kind="stable")
+        for j in at[order[:int((alike >= doubt).sum())]].tolist():
+            if label[j] != label[i] and (confirm is None or confirm(i, j)):
+                found.append((ids[i], ids[j]))
+                label[label == label[i]] = label[j]
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def _links(members: DataFrame, key: str, payload: DataFrame, doubt: float, percent: int | None) -> DataFrame:
+    """:func:`_join_rows` over every group of ``members(key, id)``, in blocks of bounded size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 3):
-            ids = group.column("id").to_numpy()
-            label = group.column("component").to_numpy()
-            block = group.column("block").to_numpy()
-            signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-            one_block = group.column("left_block")[0].as_py() == group.column("right_block")[0].as_py()
-            for i in range(len(ids)):
-                other = (label[i + 1:] != label[i]) & (one_block or block[i + 1:] != block[i])
-                at = np.flatnonzero(other) + i + 1
-                if len(at):
-                    at = at[(signs[at] == signs[i]).mean(axis=1) >= doubt]
-                if len(at):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(ids[at], ids[i])), pa.array(np.maximum(ids[at], ids[i]))], names=["a", "b"])
-
-    return members.mapInArrow(run, "a long, b long").distinct()
+            confirm = None
+            if percent is not None:
+                sets = [np.frombuffer(x, np.uint64) for x in group.column("items").to_pylist()]
+                confirm = lambda i, j: similar(sets[i], sets[j], percent)
+            yield _join_rows(group, doubt, confirm)
+
+    order = [key, "left_block", "right_block"]
+    blocks = pair_blocks(members, key, "id").join(payload, "id").select(*order, "block", *payload.columns)
+    return blocks.repartition(*order).sortWithinPartitions(*order, "id").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -133,19 +134,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    all_sketches = write_and_read(spark, _sketches(texts, shingle_words, bands, rows), "sketches")
-    filled = all_sketches.filter("id IS NOT NULL AND set_id IS NOT NULL")
-    first = filled.groupBy("set_id").agg(F.min("id").alias("first_id"))
-    sketches = (filled.groupBy("set_id").agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("r"))
-                .select("r.*").dropDuplicates(["id"]))
+    everything = write_and_read(spark, _sketches(texts, shingle_words, bands, rows), "sketches")
+    first = everything.filter("id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first_id"))
+    sketches = write_and_read(spark, everything.join(first.select(F.col("first_id").alias("id")), "id", "left_semi")
+                              .select("id", "bands", "signature").dropDuplicates(["id"]), "distinct_sketches")
+
     members = sketches.select("id", F.explode("bands").alias("band"))
-    found = members.groupBy("band").agg(
-        F.min("id").alias("a"), F.count("*").alias("members"),
-        F.expr("bit_xor(xxhash64(id))").alias("x"), F.sum(F.expr("xxhash64(id) >> 20")).alias("y")).filter("members > 1")
-    # bands with the same members are one group
-    found = found.groupBy("a", "members", "x", "y").agg(F.min("band").alias("band")).select("band", "a", "members")
-    shared = write_and_read(spark, members.join(found, "band"), "band_members")
-    wanted = shared.select("id").distinct()
+    shared = members.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("least"),
+                                         F.expr("bit_xor(xxhash64(id))").alias("x")).filter("members > 1")
+    # bands that hold the same members are one group
+    shared = shared.groupBy("members", "least", "x").agg(F.min("band").alias("band")).select("band")
+    candidates = write_and_read(spark, members.join(shared, "band"), "candidates")
+    doubt = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / (bands * rows)) ** 0.5
+    clusters = connected_components(_links(candidates, "band", sketches.select("id", "signature"), doubt, None))
+    clusters = write_and_read(spark, clusters.select("component", F.col("node").alias("id")), "clusters")
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,28 +156,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 sets = [s.tobytes() for s in shingle_sets(part.column(1), shingle_words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["id", "items"])
 
-    sets = write_and_read(spark, texts.join(wanted, "id", "left_semi").mapInArrow(items, "id long, items binary")
-                          .dropDuplicates(["id"]), "shingle_sets")
-    stars = shared.filter("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = write_and_read(spark, _confirmed(stars, sets, percent), "star_links")
-
-    # members of a band that are still in different components
-    linked = connected_components(links)
-    labelled = (shared.filter("members > 2").join(linked.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo != hi")
-    apart = labelled.join(mixed, "band", "left_semi").select("band", "id")
-    spread = 6 * (percent / 100 * (1 - percent / 100) / (bands * rows)) ** 0.5
-    blocks = (pair_blocks(apart, "band", "id").join(labelled.select("band", "id", "component"), ["band", "id"])
-              .join(sketches.select("id", "signature"), "id")
-              .select("band", "left_block", "right_block", "id", "component", "block", "signature")
-              .repartition("band", "left_block", "right_block").sortWithinPartitions("band", "left_block", "right_block", "id"))
-    more = _confirmed(_across(blocks, percent / 100 - spread), sets, percent)
-    components = connected_components(links.unionByName(more))
+    wanted = clusters.select("id")
+    sets = (keep_possible(texts, "id", wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+            .mapInArrow(items, "id long, items binary").join(sketches.select("id", "signature"), "id"))
+    components = connected_components(_links(clusters, "component", sets, doubt, percent))
 
     named = (first.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("set_id", F.coalesce("component", "first_id").alias("component_id")))
-    return (all_sketches.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
+    return (everything.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component_id", "id").alias("component_id"),
                     F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept")))
