@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 KINDS = ("assign", "access", "hex")
 #: Documents searched for example credentials.
@@ -29,6 +30,8 @@ LONGEST_EXAMPLE = 128
 #: Chance of keeping two equal states apart in one comparison.
 MERGE_ALPHA = 0.01
 
+REDACTION = "[secret]"
+
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -182,10 +185,23 @@ def learn_formats(credentials: list[tuple[str, str]], plain_texts: list[str]) ->
     return formats
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 example_documents: int = EXAMPLE_DOCUMENTS) -> DataFrame:
+def redacted(text: str, spans: list[Span]) -> str:
+    """The text with each stretch of overlapping spans replaced by :data:`REDACTION`."""
+    out, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            out += [text[at:start], REDACTION]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", example_documents: int = EXAMPLE_DOCUMENTS,
+                 carry: tuple[str, ...] = (), redact: bool = False) -> DataFrame:
     """``(id, spans)`` of every whole text: an array of ``(start, end, kind)`` in code points.
 
+    The columns named in ``carry`` follow, and with ``redact`` the ``clean_text``
+    without its secrets, null for null.
+
     Kinds ``assign``, ``access`` and ``hex`` are the fixed patterns; ``like_``
     and one of these names marks a run that fits the learned format only.  The
     formats are learned from the patterns' values in about ``example_documents``
@@ -219,12 +235,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         for batch in batches:
-            out = []
-            for text in (t or "" for t in batch.column(1).to_pylist()):
-                fixed = pattern_spans(text)
-                spans = sorted(fixed + learned.spans(text, fixed), key=lambda s: s[0])
+            out, clean = [], []
+            texts = batch.column(1).to_pylist()
+            for text in texts:
+                fixed = pattern_spans(text or "")
+                spans = sorted(fixed + learned.spans(text or "", fixed), key=lambda s: s[0])
                 out.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(span))], names=[id_col, "spans"])
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(search, f"`{id_col}` {id_type}, spans array<struct<start: long, end: long, kind: string>>")
+                if redact:
+                    clean.append(redacted(text, spans) if spans else text)
+            columns = [batch.column(0), pa.array(out, pa.list_(span)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(clean, pa.string())] * redact, names=schema.names)
+
+    carried = docs.select(id_col, text_col, *(F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)))
+    kind = StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("kind", StringType())])
+    schema = StructType([carried.schema[0], StructField("spans", ArrayType(kind)), *carried.schema[2:]]
+                        + [StructField("clean_text", StringType())] * redact)
+    return carried.mapInArrow(search, schema).toDF(id_col, "spans", *carry, *["clean_text"] * redact)

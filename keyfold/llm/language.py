@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from keyfold.llm.sampling import held_out, labelled_sample
 from keyfold.llm.tokens import LONGEST_REMEMBERED, REMEMBERED_WORDS
@@ -123,8 +124,9 @@ def fit_languages(texts: list[str | None], languages: list[str]) -> LanguageMode
 
 
 def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       label_col: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:
-    """``(id, lang_pred, score)`` of every whole text of ``docs``.
+                       label_col: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, lang_pred, score)`` of every whole text of ``docs``, and its columns named in ``carry``.
 
     The model is fitted on about ``per_language`` rows of ``training`` for each
     of its labels; null labels are left out.  ``score`` is the probability of
@@ -136,17 +138,18 @@ def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_
                              id_col, label_col, per_language)
     model = fit_languages(sample[text_col].to_pylist(), sample[label_col].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the sample
-    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(id_col, text_col, *(F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)))
+    schema = StructType([rows.schema[0], StructField("lang_pred", StringType()), StructField("score", DoubleType()), *rows.schema[2:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
             found = [fitted.predict(t or "") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[id_col, "lang_pred", "score"])
+                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                 *batch.columns[2:]], names=schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return rows.mapInArrow(run, schema).toDF(id_col, "lang_pred", "score", *carry)
 
 
 def learnable(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
