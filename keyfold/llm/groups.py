@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.sinks import write_and_read
 
-#: Bits of the filter in :func:`keep_possible`: at most 8 MB are broadcast, whatever the input's size.
+#: Bits of the filter in :func:`keep_wanted`: at most 8 MB are broadcast, whatever the input's size.
 FILTER_BITS = 1 << 26
 #: Rows of a group that meet in one task, at most about twice this many.
 BLOCK_ROWS = 2048
@@ -33,20 +33,22 @@ def pair_blocks(members: DataFrame, key: str, member: str, rows: int = BLOCK_ROW
                     F.greatest("block", "other").alias("right_block")))
 
 
-def keep_possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``key`` is not in ``wanted``, before an exact join moves the rest.
+def keep_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted(key)``, without moving most of the others.
 
-    Hashed keys set bits in a bitmap of fixed size, which goes to every task.
-    No wanted row is ever lost.  The fuller the bitmap, the more other rows stay,
-    so the exact join must follow.
+    Hashed keys set bits in a bitmap of fixed size, which goes to every task and
+    drops most other rows where they are read.  The fuller the bitmap, the more
+    of them stay for the exact join that follows.
     """
     bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     pages = (wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     at = F.bitmap_bit_position(bit)
     byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.join(F.broadcast(pages), F.bitmap_bucket_number(bit) == F.col("page"))
-            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+    possible = (rows.join(F.broadcast(pages), F.bitmap_bucket_number(bit) == F.col("page"))
+                .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+    # an inner join, because the optimizer would move a semi-join below the bitmap
+    return possible.join(wanted.select(key).distinct(), key).select(*rows.columns)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.groups import connected_components, keep_possible, pair_blocks, sorted_groups
+from keyfold.llm.groups import connected_components, keep_wanted, pair_blocks, sorted_groups
 from keyfold.llm.hashing import mix, shingle_sets, text_slices
 from keyfold.sinks import write_and_read
 
@@ -156,8 +156,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 sets = [s.tobytes() for s in shingle_sets(part.column(1), shingle_words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["id", "items"])
 
-    wanted = clusters.select("id")
-    sets = (keep_possible(texts, "id", wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    sets = (keep_wanted(texts, "id", clusters).dropDuplicates(["id"])
             .mapInArrow(items, "id long, items binary").join(sketches.select("id", "signature"), "id"))
     components = connected_components(_links(clusters, "component", sets, doubt, percent))
 

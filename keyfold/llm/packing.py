@@ -10,6 +10,7 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,9 @@ from tokenizers import Tokenizer
 
 from keyfold.llm.tokens import LONGEST_REMEMBERED, REMEMBERED_WORDS, read_vocabulary, split_words
 
+# A task has one core; the library would start threads for every core of the machine.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 SEQUENCE_TOKENS = 4096
 #: A group is packed once its documents hold this many tokens.
 GROUP_TOKENS = 1 << 21
@@ -40,39 +44,48 @@ class WordEncoder:
         self.closing[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
+    def _single(self, words: list[str]) -> None:
+        for w, e in zip(words, self.library.encode_batch_fast(words, add_special_tokens=False)):
+            self.words[w] = np.array(e.ids, self.dtype).tobytes()
+
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words.clear()
-        stems = {w: w[:-1].lower() for w in words if w[-1] in ".," and w.isascii() and w[:-1].isalpha()}
-        wanted = {x for w in words for x in ((stems[w], w[-1]) if w in stems else (w,))} - self.words.keys()
-        letters = [w for w in wanted if w.isalpha() and w.isascii()]
-        for i in range(0, len(letters), 1000):  # such a word is one piece, so its last token alone is a closing one
+        """Remember new words; those of letters only are encoded together, and forms of one word once."""
+        stems: dict[str, tuple[str, str]] = {}
+        for w in words:
+            mark = w[-1] if w[-1] in ".," and len(w) > 1 else ""
+            stem = w[:-1] if mark else w
+            if stem.isalpha() and "Σ" not in stem and (stem := stem.lower()) + mark != w or mark and stem.isalpha():
+                stems[w] = (stem, mark)
+        wanted = {x for pair in stems.values() for x in pair if x} | (words - stems.keys())
+        wanted -= self.words.keys()
+        letters = [w for w in wanted if w.isalpha()]
+        for i in range(0, len(letters), 1000):
             part = letters[i:i + 1000]
             ids = np.array(self.library.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids)
             cuts = (np.flatnonzero(self.closing[ids]) + 1) * self.dtype.itemsize
-            raw = ids.astype(self.dtype).tobytes()
-            self.words.update(zip(part, (raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
-        others = [w for w in wanted if not (w.isalpha() and w.isascii())]
-        for w, e in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
-            self.words[w] = np.array(e.ids, self.dtype).tobytes()
-        for w, stem in stems.items():
-            self.words[w] = self.words[stem] + self.words[w[-1]]
+            if len(cuts) == len(part):  # each word is one piece, and only its last token closes a word
+                raw = ids.astype(self.dtype).tobytes()
+                self.words.update(zip(part, (raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+            else:
+                self._single(part)
+        self._single([w for w in wanted if not w.isalpha()])
+        for w, (stem, mark) in stems.items():
+            self.words[w] = self.words[stem] + self.words[mark] if mark else self.words[stem]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, as bytes of :attr:`dtype`."""
-        for text in texts:
-            words = split_words(text)
-            found = [*map(self.words.get, words)]
-            if None in found:
-                missing = {w for w, ids in zip(words, found) if ids is None}
-                long = {w for w in missing if len(w) > LONGEST_REMEMBERED}
-                self._learn(missing - long)
-                once = {w: np.array(self.library.encode(w, add_special_tokens=False).ids, self.dtype).tobytes()
-                        for w in long}
-                if len(missing) < len(found) and not all(w in self.words or w in once for w in words):
-                    self._learn({*words} - long)  # the memory was emptied on the way
-                found = [once[w] if w in once else self.words[w] for w in words]
-            yield b"".join(found)
+        """The ids of each text, as bytes of :attr:`dtype`; new words of all texts are encoded together."""
+        split = [split_words(t) for t in texts]
+        words = {w for found in split for w in found}
+        long = {w for w in words if len(w) > LONGEST_REMEMBERED}
+        words -= long
+        missing = words - self.words.keys()
+        if len(self.words) + len(missing) > REMEMBERED_WORDS:
+            self.words.clear()
+            missing = words
+        self._learn(missing)
+        once = {w: np.array(self.library.encode(w, add_special_tokens=False).ids, self.dtype).tobytes() for w in long}
+        for found in split:
+            yield b"".join([once[w] if w in once else self.words[w] for w in found] if once else map(self.words.__getitem__, found))
 
 
 @lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.groups import keep_possible
+from keyfold.llm.groups import keep_wanted
 from keyfold.llm.hashing import running_sums, text_bytes, text_slices, window_hash
 from keyfold.sinks import write_and_read
 
@@ -119,7 +119,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = rows.filter(F.octet_length("text") >= window).select("key", "text")
     runs = write_and_read(spark, _runs(texts, window, gram, False), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    shared = write_and_read(spark, keep_possible(runs, "anchor", shared).join(shared, "anchor"), "shared_runs")
+    shared = write_and_read(spark, keep_wanted(runs, "anchor", shared), "shared_runs")
 
     contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
     contents = write_and_read(spark, contents, "run_contents")
@@ -127,7 +127,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     edges = contents.join(mixed, "anchor", "left_semi").select("first.key", "first.start", "anchor")
     edges = write_and_read(spark, edges.withColumn("place", F.xxhash64("key", "start")), "edge_runs")
     candidates = _runs(texts, window, gram, True).withColumn("place", F.xxhash64("key", "start"))
-    candidates = keep_possible(candidates, "place", edges).join(edges.select("key", "start").distinct(), ["key", "start"], "left_semi")
+    candidates = keep_wanted(candidates, "place", edges)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
