@@ -10,6 +10,8 @@ work, never Python.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,17 @@ LINE_BREAK = "\r\n|\r|\n"
 def tokens(text: Column | str, pattern: str = NON_WORD) -> Column:
     """Array of lower-case tokens of ``text``; null text gives null (no rows)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.array_remove(F.split(F.lower(col), pattern), F.lit(""))
+    return F.array_remove(F.split(lower_case(col), pattern), F.lit(""))
+
+
+def lower_case(text: Column) -> Column:
+    """Lower case that does not depend on the JVM's language settings.
+
+    Under Turkish settings ``lower`` maps ``I`` and ``İ`` differently, so both
+    are mapped before it is called.
+    """
+    plain = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.lower(F.replace(plain, F.lit("\u0130"), F.lit("i\u0307")))
 
 
 def split_lines(text: Column | str) -> Column:

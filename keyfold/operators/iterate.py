@@ -47,13 +47,14 @@ def iterate_until(df: DataFrame, step: Callable[[pd.DataFrame], pd.DataFrame],
     Series.  Output: the input columns with the final state plus ``passes``.
     """
     schema = T.StructType([*df.schema.fields, T.StructField(passes_col, T.LongType())])
+    kinds = {c: _NULLABLE.get(df.schema[c].dataType.typeName()) for c in state}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             pdf = pdf.reset_index(drop=True)
             current = pdf[state].copy()
-            for c in state:
-                current[c] = current[c].astype(_nullable(current[c]))
+            for c, kind in kinds.items():
+                current[c] = current[c].astype(kind or current[c].dtype)
             passes = pd.Series(0, index=pdf.index, dtype="int64")
             active = pd.Series(True, index=pdf.index)
             leaving = pd.Series(False, index=pdf.index)
@@ -79,7 +80,5 @@ def iterate_until(df: DataFrame, step: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
-def _nullable(series: pd.Series) -> str:
-    if pd.api.types.is_integer_dtype(series) or pd.api.types.is_float_dtype(series):
-        return "Int64" if (series.dropna() % 1 == 0).all() else "Float64"
-    return series.dtype
+#: Types that hold nulls beside whole or fractional numbers; which one depends on the column, not on its values.
+_NULLABLE = {"byte": "Int8", "short": "Int16", "integer": "Int32", "long": "Int64", "float": "Float32", "double": "Float64"}

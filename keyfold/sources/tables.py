@@ -65,6 +65,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A path pattern for streaming table ``name``; it matches a single file and a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
