@@ -40,7 +40,7 @@ class Frequencies:
     def __init__(self, counts: list[Counter], least: int = 1):
         total: Counter = sum(counts, Counter())
         self.at = {k: i for i, k in enumerate(k for k, n in total.items() if n >= least)}
-        table = np.array([[c[k] for k in self.at] for c in counts], np.float64).reshape(len(counts), -1).T + 0.5
+        table = np.array([[c[k] for k in self.at] for c in counts], np.float64).reshape(len(counts), len(self.at)).T + 0.5
         self.logs = np.log(table / table.sum(axis=0)).astype(np.float32)
 
 

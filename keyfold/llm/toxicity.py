@@ -165,11 +165,14 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
             share[level] = (a * scale + PRIOR_DOCUMENTS * share[stem]) / ((a + b) * scale + PRIOR_DOCUMENTS)
         return ToxicityModel({k: float(np.log(p / (1 - p))) for k, p in share.items() if k}, 0.0)
 
-    rows = range(len(texts))
+    seen, half = [0, 0], []  # both halves get their share of each label
+    for label in toxic:
+        half.append(seen[label] % 2)
+        seen[label] += 1
     if len({*toxic}) < 2:
         return ToxicityModel({}, 0.0, weights=(4.0 if 1 in toxic else -4.0, 0.0))
-    model = counted([i for i in rows if i % 2 == 0])
-    check = [i for i in rows if i % 2]
+    model = counted([i for i, h in enumerate(half) if not h])
+    check = [i for i, h in enumerate(half) if h]
     clean = [model.scores(texts[i] or "") for i in check if not toxic[i]]
     clean = [s for s in clean if len(s)]
     model.decay = _decay(np.concatenate(clean) if clean else np.zeros(0))
