@@ -7,10 +7,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from keyfold.llm.packing import pack_documents
-from keyfold.llm.tokens import PrefixCounter, count_tokens, fit_budget, read_vocabulary, tokens_before
+from keyfold.llm.tokens import PrefixCounter, count_tokens, fit_budget, read_vocabulary, tokenizer_file, tokens_before
 
 # made-up texts for the test: contractions, controls, other scripts, special strings, long runs
 TEXTS = ["It's they're 'r 'reef --'ll don't Stop.", "Ünïcode Café İstanbul ΣΑΣ ß", "a\x1cb\x85c　d 12345 3.14", None, "",
@@ -18,6 +19,12 @@ TEXTS = ["It's they're 'r 'reef --'ll don't Stop.", "Ünïcode Café İstanbul 
          "word " * 9000, "same text", "same text"]
 
 
+@pytest.fixture(scope="module")
+def vocabulary() -> str:
+    """A public lower-casing byte-pair vocabulary, from ``$TOKENIZER_DIR``."""
+    return tokenizer_file("word_bpe_49k.json")
+
+
 def test_counts_match_library_at_every_prefix(vocabulary):
     counter, library = PrefixCounter(read_vocabulary(vocabulary)), Tokenizer.from_file(vocabulary)
     rng = random.Random(1)
