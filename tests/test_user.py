@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck_query, scale_dirs
 from keyfold.functions.user import user_flat_map, user_map
+from keyfold.operators.iterate import iterate_until
 from keyfold.plans import user
 
 
@@ -93,3 +94,10 @@ def test_user_aggregate_generic_path_equals_vectorised(spark):
     b = slow.toPandas().sort_values("source_id").reset_index(drop=True)
     assert (a["n"] == b["n"]).all()
     assert np.allclose(a["mean"], b["mean"]) and np.allclose(a["stddev"].fillna(0), b["stddev"].fillna(0))
+
+
+def test_loop_keeps_fractional_states(spark):
+    """Whole numbers in a double column may become fractions on the way."""
+    df = spark.createDataFrame([(5.0,), (8.0,), (None,)], "y double")
+    out = iterate_until(df, lambda f: f / 2, lambda f: f["y"] < 1, ["y"])
+    assert sorted(r.y for r in out.collect()) == [0.5, 0.625]
