@@ -73,34 +73,41 @@ def _compare(group: pa.Table, least: float) -> pa.RecordBatch:
     copies = group.column("copies").to_numpy()
     block = group.column("block").to_numpy()
     here = group.column("filter")[0].as_py()
-    rows = np.array(group.column("vector").to_pylist(), np.float64)
+    rows = group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     close = rows @ rows.T >= least
     np.fill_diagonal(close, False)
     if group.column("left_block")[0].as_py() != group.column("right_block")[0].as_py():
         close &= block[:, None] != block
+    keep = np.flatnonzero(close.any(axis=1))
+    ids, copies, close = ids[keep], copies[keep], close[np.ix_(keep, keep)]
     label = ids.copy()
-    while True:
+    while len(ids):
         lower = np.minimum(label, np.where(close, label, np.iinfo(np.int64).max).min(axis=1))
         if (lower == label).all():
             break
         label = lower
-    codes = group.column("filters").to_pylist()
-    table = np.full((len(ids), max(map(len, codes))), -1, np.int64)
-    for i, c in enumerate(codes):
-        table[i, :len(c)] = c
-    lower = np.where(table < here, table, -1)
-    links = np.zeros(len(ids), np.int64)
-    left, right = np.nonzero(np.triu(close))
-    for at in range(0, len(left), 4096):
-        a, b = left[at:at + 4096], right[at:at + 4096]
-        shared = ((lower[a][:, :, None] == lower[b][:, None, :]) & (lower[a] >= 0)[:, :, None]).any(axis=(1, 2))
-        a, b = a[~shared], b[~shared]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-    keep = close.any(axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(links[keep]), pa.array(label[keep])],
-                                      names=["id", "links", "label"])
+    if len(ids):
+        close &= ~_share_filter(group.column("filters").take(pa.array(keep)).combine_chunks(), here)
+    links = close @ copies
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(label)], names=["id", "links", "label"])
+
+
+def _share_filter(filters: pa.ListArray, below: int) -> np.ndarray:
+    """Which two rows have a filter in common that is numbered ``below`` this one."""
+    row = np.repeat(np.arange(len(filters)), filters.value_lengths().to_numpy())
+    code = filters.flatten().to_numpy()
+    row, code = row[code < below], code[code < below]
+    _, column, uses = np.unique(code, return_inverse=True, return_counts=True)
+    common = np.cumsum(uses > 1) - 1
+    row, column = row[uses[column] > 1], common[column[uses[column] > 1]]
+    shared = np.zeros((len(filters), len(filters)), bool)
+    for start in range(0, int((uses > 1).sum()), 1024):
+        here = (column >= start) & (column < start + 1024)
+        has = np.zeros((len(filters), 1024), np.float32)
+        has[row[here], column[here] - start] = 1
+        shared |= has @ has.T > 0
+    return shared
 
 
 def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.95) -> DataFrame:
