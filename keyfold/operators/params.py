@@ -7,18 +7,10 @@ received at or before the event (on equal receive times the larger update id
 wins), or by a default of 2 before any.  Every update, accepted or not, is
 acknowledged with 999 in the same output.
 
-The as-of lookup has two exact plans:
-
-* **broadcast** (parameter history of checked size): validity intervals
-  ``[valid_from, valid_to)`` are cut at fixed time buckets, broadcast, and
-  equi-joined on ``(model_id, bucket)`` with a range condition.  Events are
-  never shuffled; each event meets only the few intervals overlapping its
-  bucket.  The open-ended last interval of each model is a second, one-row-
-  per-model broadcast.
-* **scan** (any size): events and accepted updates of a model are unioned and
-  the last accepted value is carried forward with the segmented scan of
-  :mod:`keyfold.operators.scan`, so a model holding most updates is still
-  spread over many tasks.
+The as-of lookup cuts the validity intervals ``[valid_from, valid_to)`` at fixed
+time buckets and joins events on ``(model_id, bucket)`` with a range condition,
+so each event meets only the few intervals of its bucket and a model with most
+of the events is spread over its buckets.  Spark picks the join by size.
 """
 
 from __future__ import annotations
@@ -26,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
+from keyfold.functions.keys import MICROS_PER_SECOND, micros
 from keyfold.operators.dedup import keep_once
 from keyfold.operators.scan import Running, running
+from keyfold.sinks import write_and_read
 
 DEFAULT_MULTIPLIER = 2
 ACK = 999
-BROADCAST_MAX_INTERVALS = 1_000_000
 
 
 def accepted(draw: Column | str = "draw", val: Column | str = "val", threshold: float = 0.5) -> Column:
@@ -63,69 +55,28 @@ def validity_intervals(history: DataFrame, **scan_opts) -> DataFrame:
     return nxt.select("model_id", "update_id", "val", F.col("received_at").alias("valid_from"), "valid_to")
 
 
-def _bucket_width(intervals: DataFrame) -> tuple[int, int]:
-    """Interval count and a bucket width giving about one interval per bucket."""
-    stats = intervals.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("model_id").alias("models"),
-                          F.min(micros("valid_from")).alias("lo"),
-                          F.max(micros("valid_from")).alias("hi")).first()
-    n = int(stats["n"] or 0)
-    if n == 0:
-        return 0, MICROS_PER_HOUR
-    span = max(int(stats["hi"]) - int(stats["lo"]), 1)
-    width = span * max(int(stats["models"]), 1) // n
-    return n, int(min(max(width, MICROS_PER_SECOND), 24 * MICROS_PER_HOUR))
-
-
-def _score_broadcast(events: DataFrame, intervals: DataFrame, width: int, default: int) -> DataFrame:
-    t = micros("arrival_time")
-    lo, hi = micros("valid_from"), micros("valid_to")
-    closed = (intervals.filter(F.col("valid_to") > F.col("valid_from"))
-              .select(F.col("model_id").alias("_m"), F.col("val").alias("_val"),
-                      lo.alias("_lo"), hi.alias("_hi"),
-                      F.explode(F.sequence(F.floor(lo / width), F.floor((hi - 1) / width))).alias("_b")))
-    tail = intervals.filter(F.col("valid_to").isNull()).select(
-        F.col("model_id").alias("_tm"), F.col("val").alias("_tval"), lo.alias("_tlo"))
-    ev = events.withColumn("_t", t).withColumn("_eb", F.floor(F.col("_t") / width))
-    hit = ev.join(F.broadcast(closed), (ev["model_id"] == closed["_m"]) & (ev["_eb"] == closed["_b"])
-                  & (ev["_t"] >= closed["_lo"]) & (ev["_t"] < closed["_hi"]), "left")
-    hit = hit.join(F.broadcast(tail), (hit["model_id"] == tail["_tm"]) & (hit["_t"] >= tail["_tlo"]), "left")
-    val = F.coalesce(F.col("_val"), F.col("_tval"))
-    return hit.select(*events.columns, F.coalesce(val, F.lit(default)).alias("multiplier"),
-                      val.isNull().alias("defaulted"))
-
-
-def _score_scan(events: DataFrame, history: DataFrame, default: int, **scan_opts) -> DataFrame:
-    ev_cols = events.columns
-    ev = events.select(*ev_cols, F.col("arrival_time").alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(None).cast("long").alias("_uid"), F.lit(None).cast("int").alias("_val"))
-    up = history.filter("accepted").select(
-        *[F.col("model_id") if c == "model_id" else F.lit(None).cast(events.schema[c].dataType).alias(c)
-          for c in ev_cols],
-        F.col("received_at").alias("_t"), F.lit(0).alias("_kind"), F.col("update_id").alias("_uid"),
-        F.col("val").alias("_val"))
-    both = ev.unionByName(up)
-    carried = running(both, ["model_id"], ["_t", "_kind", "_uid"],
-                      [Running("_cur", "last", F.col("_val"))], **scan_opts)
-    return (carried.filter(F.col("_kind") == 1)
-            .select(*ev_cols, F.coalesce(F.col("_cur"), F.lit(default)).alias("multiplier"),
-                    F.col("_cur").isNull().alias("defaulted")))
-
-
-def score(events: DataFrame, history: DataFrame, *, default: int = DEFAULT_MULTIPLIER,
-          broadcast_max: int = BROADCAST_MAX_INTERVALS, method: str | None = None,
-          **scan_opts) -> DataFrame:
+def score(events: DataFrame, history: DataFrame, *, default: int = DEFAULT_MULTIPLIER, **scan_opts) -> DataFrame:
     """Add ``multiplier`` and ``defaulted`` to events (``model_id``, ``arrival_time``).
 
-    The parameter history is counted first (a small aggregate over a table a
-    hundredth the size of the events); at most ``broadcast_max`` intervals go
-    the broadcast way, more go the scan way.  ``method`` forces one.
+    A model's last interval ends after the latest event, so one join serves all
+    intervals.  Buckets are as wide as an average interval.
     """
-    intervals = validity_intervals(history, **scan_opts)
-    if method is None or method == "broadcast":
-        n, width = _bucket_width(intervals)
-        if method == "broadcast" or n <= broadcast_max:
-            return _score_broadcast(events, intervals, width, default)
-    return _score_scan(events, history, default, **scan_opts)
+    intervals = write_and_read(events.sparkSession, validity_intervals(history, **scan_opts), "param_intervals")
+    stats = intervals.agg(F.count("*").alias("n"), F.countDistinct("model_id").alias("models"),
+                          F.min(micros("valid_from")).alias("first"), F.max(micros("valid_from")).alias("last")).first()
+    latest = events.agg(F.max(micros("arrival_time"))).first()[0] or 0
+    end = max(latest, stats["last"] or 0) + 1
+    width = max((end - (stats["first"] or 0)) * max(stats["models"], 1) // max(stats["n"], 1), MICROS_PER_SECOND)
+
+    start, stop = micros("valid_from"), F.coalesce(micros("valid_to"), F.lit(end))
+    cut = (intervals.select(F.col("model_id").alias("_model"), F.col("val").alias("_val"), start.alias("_start"), stop.alias("_stop"))
+           .filter("_stop > _start")
+           .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_start") / width), F.floor((F.col("_stop") - 1) / width)))))
+    timed = events.withColumn("_at", micros("arrival_time"))
+    hit = timed.join(cut, (F.col("model_id") == F.col("_model")) & (F.floor(F.col("_at") / width) == F.col("_bucket"))
+                     & (F.col("_at") >= F.col("_start")) & (F.col("_at") < F.col("_stop")), "left")
+    return hit.select(*events.columns, F.coalesce("_val", F.lit(default)).alias("multiplier"),
+                      F.col("_val").isNull().alias("defaulted"))
 
 
 def acknowledgements(history: DataFrame, ack: int = ACK) -> DataFrame:

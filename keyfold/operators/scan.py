@@ -1,27 +1,20 @@
-"""Skew-safe running aggregates: segmented prefix scans.
-
-A running aggregate per key ("sum of x so far for this source") is a window
-``partitionBy(key).orderBy(order)`` -- and a plain window puts every row of a
-key into one task.  With a hub key holding a third of all rows that task is
-the whole job.  Here each hot key is cut into time segments:
-
-1. ``stats``: one partial aggregate per key (count, first and last time).
-   Keys over ``hot_rows`` rows are *hot*; at most ``max_hot_keys`` of them
-   (the largest) are kept, so the table is bounded: it is collected once and
-   broadcast.  Keys beyond that bound stay whole -- still exact, just not
-   split.  With no hot key the job is a plain window with one shuffle.
-2. A hot key's rows get a segment number from their time: equal-width time
-   slices, ``ceil(count / hot_rows)`` of them (at most ``max_segments``).
-   Cold keys are one segment.  Segments are monotone in the order, so every
-   row of segment ``s`` comes before every row of segment ``s + 1``.
-3. The running aggregate is computed inside ``(key, segment)`` windows --
-   one shuffle of the rows, tasks bounded by segment size.
-4. Per-segment totals of hot keys (a partial aggregate), turned into an
-   exclusive prefix over the segments of each key: a table of at most
-   ``max_hot_keys * max_segments`` rows (512 * 1024 by default, a few tens
-   of MB), broadcast and combined with the in-segment values.  Only
-   associative aggregates (count, sum, min, max, last non-null) are offered,
-   which is what makes the combination exact.
+"""Running aggregates per key that split keys of any size.
+
+A running aggregate ("sum of x so far for this source") as a plain window puts
+every row of a key into one task, and one key can hold a third of all rows.
+Here the rows are cut by their place in the order instead:
+
+1. :func:`ordered_parts` range-partitions the rows by key and full order, and
+   writes them once with their partition number.  A partition holds many small
+   keys, or a stretch of a large one.  Bursts do not matter, as the ranges
+   follow the rows and not the clock.
+2. The running aggregate is computed inside each ``(partition, key)``.
+3. A key that crosses partition borders gets the total of its earlier
+   partitions added.  A partition can continue only one key, so this table has
+   fewer rows than there are partitions, and it is broadcast.
+
+Only associative aggregates (count, sum, min, max, last non-null) are offered,
+which makes the combination exact.  The plan is the same for every input.
 """
 
 from __future__ import annotations
@@ -31,15 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import micros
+from keyfold.sinks import write_and_read
 
-HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 512
-MAX_SEGMENTS = 1_024
-
-SEG = "_seg"
-HOT = "_hot"
-_T = "_t_us"
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -55,48 +42,26 @@ class Running:
     expr: Column
 
 
-def hot_keys(df: DataFrame, keys: list[str], time_us: Column, *, hot_rows: int = HOT_ROWS,
-             max_hot_keys: int = MAX_HOT_KEYS, max_segments: int = MAX_SEGMENTS) -> DataFrame:
-    """Bounded table of hot keys with their time span and segment count."""
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(time_us).alias("_tmin"), F.max(time_us).alias("_tmax"))
-    return (stats.filter(F.col("_n") > F.lit(hot_rows))
-            .orderBy(F.col("_n").desc())
-            .limit(max_hot_keys)
-            .select(*keys, "_tmin",
-                    (F.col("_tmax") - F.col("_tmin") + F.lit(1)).alias("_span"),
-                    F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_segments))
-                    .cast("long").alias("_nseg")))
-
-
-def segment(df: DataFrame, keys: list[str], time_col: Column | str, *, hot_rows: int = HOT_ROWS,
-            max_hot_keys: int = MAX_HOT_KEYS, max_segments: int = MAX_SEGMENTS) -> tuple[DataFrame, bool]:
-    """Add ``_seg`` (segment number, monotone in time within a key) and ``_hot``.
-
-    The hot-key table has at most ``max_hot_keys`` rows, so it is collected
-    to the driver once and broadcast as a local relation; the statistics pass
-    is not recomputed later.  Returns the rows and whether any key is hot --
-    without hot keys the callers skip the segment machinery entirely.
+def ordered_parts(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned by ``keys`` and ``order``, with the partition number ``_part``.
+
+    Within a key, every row of a partition comes before every row of the next.
+    The result is written and read back, so the numbers stay as they are when a
+    task is repeated.  Without ``partitions`` the session's shuffle settings decide.
     """
-    time_us = micros(time_col)
-    base = df.withColumn(_T, time_us)
-    hot = hot_keys(base, keys, F.col(_T), hot_rows=hot_rows, max_hot_keys=max_hot_keys,
-                   max_segments=max_segments)
-    rows = hot.collect()
-    if not rows:
-        return (df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))), False
-    hot_local = df.sparkSession.createDataFrame(rows, hot.schema)
-    joined = base.join(F.broadcast(hot_local), on=keys, how="left")
-    seg = F.when(F.col("_nseg").isNull(), F.lit(0).cast("long")).otherwise(
-        F.least(F.floor((F.col(_T) - F.col("_tmin")).cast("double") * F.col("_nseg")
-                        / F.col("_span")).cast("long"), F.col("_nseg") - F.lit(1)))
-    return (joined.withColumn(SEG, seg).withColumn(HOT, F.col("_nseg").isNotNull())
-            .drop("_tmin", "_span", "_nseg", _T)), True
-
-
-def assign_segments(df: DataFrame, keys: list[str], time_col: Column | str, **opts) -> DataFrame:
-    """Rows with ``_seg`` and ``_hot`` (see :func:`segment`)."""
-    return segment(df, keys, time_col, **opts)[0]
+    by = [F.col(c) for c in [*keys, *order]]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    return write_and_read(df.sparkSession, ranged.withColumn(PART, F.spark_partition_id()), "ordered_rows")
+
+
+def join_parts(rows: DataFrame, parts: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join a table with one row per border-crossing key and partition to its rows; null keys match."""
+    on = [*keys, PART]
+    named = parts.select(*[F.col(c).alias(f"_on_{c}") if c in on else F.col(c) for c in parts.columns])
+    match = F.lit(True)
+    for c in on:
+        match = match & rows[c].eqNullSafe(named[f"_on_{c}"])
+    return rows.join(F.broadcast(named), match, how).drop(*[f"_on_{c}" for c in on])
 
 
 def _local(agg: Running) -> Column:
@@ -139,31 +104,24 @@ def _combine(agg: Running, local: Column, carry: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running], *,
-            time_col: str | None = None, inclusive: bool = True, hot_rows: int = HOT_ROWS,
-            max_hot_keys: int = MAX_HOT_KEYS, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+            inclusive: bool = True, partitions: int | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` to every row of ``df``.
 
-    ``order`` must be unique within a key; its first column (or ``time_col``)
-    is a timestamp used to cut hot keys into segments.  With ``inclusive``
-    the frame ends at the current row, otherwise just before it.
+    ``order`` must be unique within a key.  With ``inclusive`` the frame ends
+    at the current row, otherwise just before it.
     """
     order_cols = [F.col(c) for c in order]
-    seg_df, has_hot = segment(df, keys, time_col or order[0], hot_rows=hot_rows,
-                              max_hot_keys=max_hot_keys, max_segments=max_segments)
-    frame = (Window.partitionBy(*keys, SEG).orderBy(*order_cols)
+    rows = ordered_parts(df, keys, order, partitions)
+    frame = (Window.partitionBy(PART, *keys).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    local = seg_df.select("*", *[_local(a).over(frame).alias(f"_l_{a.name}") for a in aggs])
-    if not has_hot:
-        return local.select(*[F.col(c) for c in df.columns],
-                            *[F.col(f"_l_{a.name}").alias(a.name) for a in aggs])
-
-    totals = (seg_df.filter(F.col(HOT)).groupBy(*keys, SEG)
-              .agg(*[_total(a, order_cols).alias(f"_t_{a.name}") for a in aggs]))
-    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, SEG, *[_carry(a, F.col(f"_t_{a.name}")).over(before)
-                                         .alias(f"_c_{a.name}") for a in aggs])
-
-    out = local.join(F.broadcast(carry), on=[*keys, SEG], how="left")
-    return out.select(*[F.col(c) for c in df.columns],
-                      *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name)
-                        for a in aggs])
+    local = rows.select("*", *[_local(a).over(frame).alias(f"_l_{a.name}") for a in aggs])
+
+    by_part = Window.partitionBy(*keys).orderBy(PART)
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, PART).agg(*[_total(a, order_cols).alias(f"_t_{a.name}") for a in aggs])
+    carry = (totals.select(*keys, PART, F.row_number().over(by_part).alias("_nth"),
+                           *[_carry(a, F.col(f"_t_{a.name}")).over(before).alias(f"_c_{a.name}") for a in aggs])
+             .filter("_nth > 1").drop("_nth"))
+    return join_parts(local, carry, keys).select(
+        *[F.col(c) for c in df.columns],
+        *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name) for a in aggs])

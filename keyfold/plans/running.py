@@ -13,7 +13,6 @@ from keyfold.functions.keys import parity
 from keyfold.operators import threshold
 from keyfold.operators.dedup import keep_once
 from keyfold.operators.scan import Running, running
-from keyfold.sinks import write_and_read
 from keyfold.sources.tables import read_readings
 
 ORDER = ["arrival_time", "reading_id"]
@@ -65,41 +64,19 @@ SELECT source_id, parity, reading_id, history FROM h WHERE x > 50
 """
 
 
-# Inputs larger than this (Catalyst's size estimate of the raw files) are
-# staged before multi-pass jobs; smaller ones are cheaper to recompute.
-STAGE_MIN_BYTES = 256 * 1024 * 1024
+def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading once."""
+    return keep_once(read_readings(spark, data_dir), "reading_id")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes for a plain scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def distinct_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
-    """Each reading once.
-
-    With ``staged``, a large input is written once as Parquet in the shared
-    work folder and read back.  Jobs that pass over their input several times
-    (hot-key statistics, segment windows, carried totals) then re-read a
-    column-pruned file instead of repeating the replay-removal shuffle --
-    column pruning gives each pass a different shuffle, so Spark could not
-    reuse one.  Inputs under :data:`STAGE_MIN_BYTES` are recomputed instead.
-    """
-    raw = read_readings(spark, data_dir)
-    distinct = keep_once(raw, "reading_id")
-    if staged and estimated_bytes(raw) >= STAGE_MIN_BYTES:
-        return write_and_read(spark, distinct, "distinct_readings")
-    return distinct
-
-
-def valued_readings(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
-    """Distinct readings with a non-null value (see :func:`distinct_readings`)."""
-    return distinct_readings(spark, data_dir, staged).filter(F.col("x").isNotNull())
+def valued_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct readings with a non-null value."""
+    return distinct_readings(spark, data_dir).filter(F.col("x").isNotNull())
 
 
 def source_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Per source, running count and 64-bit running sum in arrival order."""
-    rows = valued_readings(spark, data_dir, staged=True).select("reading_id", "source_id", "arrival_time", "x")
+    rows = valued_readings(spark, data_dir).select("reading_id", "source_id", "arrival_time", "x")
     out = running(rows, ["source_id"], ORDER, [
         Running("running_count", "count", F.lit(1)),
         Running("running_sum", "sum", F.col("x").cast("long")),
@@ -110,10 +87,9 @@ def source_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataF
 def parity_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Per parity key (0, 1 or -1), running 64-bit sum in arrival order.
 
-    Three keys for all rows: every key is hot, and the segmented scan spreads
-    each over ``ceil(rows / hot_rows)`` tasks.
+    Three keys hold all rows; the scan spreads each over many partitions.
     """
-    rows = (valued_readings(spark, data_dir, staged=True)
+    rows = (valued_readings(spark, data_dir)
             .select("reading_id", "arrival_time", "x", parity("x").alias("key")))
     out = running(rows, ["key"], ORDER, [Running("running_sum", "sum", F.col("x").cast("long"))],
                   **scan_opts)
@@ -121,7 +97,7 @@ def parity_running_sum(spark: SparkSession, data_dir: str, **scan_opts) -> DataF
 
 
 def _grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (valued_readings(spark, data_dir, staged=True)
+    return (valued_readings(spark, data_dir)
             .select("source_id", parity("x").alias("parity"), "reading_id", "arrival_time", "x"))
 
 

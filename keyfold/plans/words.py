@@ -124,8 +124,8 @@ def word_count_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Every token with its word's count so far in line arrival order.
 
-    Order is ``received_at, line_id, pos``.  Frequent words are hot keys; the
-    segmented scan splits them by arrival time so no word lands in one task.
+    Order is ``received_at, line_id, pos``.  A frequent word is
+    split over many partitions, so no word lands in one task.
     """
     toks = _token_rows(spark, data_dir, keep=["line_id", "received_at"])
     out = W.running_count(toks, ["word"], ["received_at", "line_id", "pos"], **scan_opts)

@@ -34,6 +34,11 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder, _ = _fs_path(spark, path)
+    return bool(fs.exists(folder))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
     fs, folder, jvm = _fs_path(spark, path)

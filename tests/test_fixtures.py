@@ -35,13 +35,13 @@ def stream(spark):
 
 def test_running_sum_per_parity(spark):
     out = running(stream(spark), ["key"], ["ts", "seq"], [Running("s", "sum", F.col("x").cast("long"))],
-                  hot_rows=2, max_segments=8)
+                  partitions=5)
     got = [r.s for r in out.orderBy("seq").collect()]
     assert got == [10, 51, 60, 58, 112, 112, 157, 160, 172, 161]
 
 
 def test_firing_windows_keep_history_and_fire_strictly_above(spark):
-    out = threshold.history(stream(spark), ["key"], ["ts", "seq"], hot_rows=2, max_segments=8)
+    out = threshold.history(stream(spark), ["key"], ["ts", "seq"], segment_rows=2, partitions=3)
     got = {r.seq: r.history for r in out.collect()}
     assert got == {1: [51], 4: [10, 50, 52], 6: [51, 7, 99], 8: [10, 50, 52, 0, 60]}
 
@@ -86,9 +86,9 @@ def test_parameter_scoring_timeline(spark):
         [(1, 1, at[1], at[1], 7, 0.9), (3, 1, at[3], at[3], 5, 0.5), (5, 1, at[5], at[5], 0, 0.75)],
         "update_id long, model_id long, issued_at timestamp, received_at timestamp, val int, draw double")
     history = P.param_history(updates)
-    for method in ("broadcast", "scan"):
-        scored = P.score(events, history, method=method)
-        got = {r.reading_id: r.x * r.multiplier for r in scored.collect()}
-        assert got == {0: 4, 2: 14, 4: 14, 6: 0}, method
+    got = {r.reading_id: r.x * r.multiplier for r in P.score(events, history).collect()}
+    assert got == {0: 4, 2: 14, 4: 14, 6: 0}
+    before_any = P.score(events, history.limit(0)).collect()
+    assert {r.multiplier for r in before_any} == {2} and all(r.defaulted for r in before_any)
     acks = P.acknowledgements(history).collect()
     assert sorted(r.id for r in acks) == [1, 3, 5] and {r.output for r in acks} == {999}

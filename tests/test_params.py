@@ -14,12 +14,12 @@ CASES = [
     (params.param_updates_ingest, params.PARAM_UPDATES_INGEST_SQL, {}),
     (params.param_acceptance_summary, params.PARAM_ACCEPTANCE_SUMMARY_SQL, {}),
     (params.param_validity_intervals, params.PARAM_VALIDITY_INTERVALS_SQL, {}),
-    (params.param_validity_intervals, params.PARAM_VALIDITY_INTERVALS_SQL, {"hot_rows": 5}),
+    (params.param_validity_intervals, params.PARAM_VALIDITY_INTERVALS_SQL, {"partitions": 7}),
     (params.param_current_upsert, params.PARAM_CURRENT_UPSERT_SQL, {}),
     (params.param_scoring, params.PARAM_SCORING_SQL, {}),
-    (params.param_scoring, params.PARAM_SCORING_SQL, {"method": "scan", "hot_rows": 300}),
+    (params.param_scoring, params.PARAM_SCORING_SQL, {"partitions": 7}),
     (params.scored_hourly_totals, params.SCORED_HOURLY_TOTALS_SQL, {}),
-    (params.scored_hourly_totals, params.SCORED_HOURLY_TOTALS_SQL, {"method": "scan"}),
+    (params.scored_hourly_totals, params.SCORED_HOURLY_TOTALS_SQL, {"partitions": 7}),
 ]
 
 

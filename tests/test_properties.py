@@ -38,14 +38,14 @@ def test_running_sum_does_not_depend_on_partitioning(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     a = running.source_running_sum(spark, directory).toPandas()
     spark.conf.set("spark.sql.shuffle.partitions", "11")
-    b = running.source_running_sum(spark, directory, hot_rows=700).toPandas()
+    b = running.source_running_sum(spark, directory, partitions=11).toPandas()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_frames_equal(a, b)
 
 
 def test_marks_strictly_increase_by_the_gap(spark):
     directory = scale_dirs()[-1]
-    marks = watermarks.punctuated_marks(spark, directory, hot_rows=2000)
+    marks = watermarks.punctuated_marks(spark, directory, partitions=11)
     readings = spark.read.parquet(f"{directory}/readings.parquet").dropDuplicates(["reading_id"])
     ordered = marks.join(readings.select("reading_id", "arrival_time"), "reading_id")
     w = Window.partitionBy("source_id").orderBy("arrival_time", "reading_id")
@@ -55,7 +55,7 @@ def test_marks_strictly_increase_by_the_gap(spark):
 
 def test_validity_intervals_tile_each_model(spark):
     directory = scale_dirs()[-1]
-    iv = params.param_validity_intervals(spark, directory, hot_rows=10).toPandas()
+    iv = params.param_validity_intervals(spark, directory, partitions=11).toPandas()
     for _, g in iv.groupby("model_id"):
         g = g.sort_values(["valid_from", "update_id"])
         assert g["valid_to"].isna().sum() == 1
@@ -77,7 +77,7 @@ def test_days_are_utc_whatever_the_session_zone(spark):
 
 def test_each_firing_is_a_prefix_of_the_next(spark):
     directory = scale_dirs()[-1]
-    hist = running.threshold_history(spark, directory, hot_rows=300).toPandas()
+    hist = running.threshold_history(spark, directory, partitions=11).toPandas()
     hist["n"] = hist["history"].map(len)
     for _, g in hist.groupby(["source_id", "parity"]):
         lists = [list(h) for h in g.sort_values("n")["history"]]

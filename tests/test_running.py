@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_frames_equal, duck_query, scale_dirs
+from keyfold.operators import scan
 from keyfold.plans import running
 
 CASES = [
@@ -14,7 +15,7 @@ CASES = [
     (running.threshold_firing_summary, running.THRESHOLD_FIRING_SUMMARY_SQL),
     (running.threshold_history, running.THRESHOLD_HISTORY_SQL),
 ]
-SPLIT = {"hot_rows": 200, "max_segments": 64}
+SPLIT = {"partitions": 13}
 
 
 @pytest.mark.parametrize("directory", scale_dirs())
@@ -22,7 +23,7 @@ SPLIT = {"hot_rows": 200, "max_segments": 64}
 def test_running_jobs_match_sql(spark, directory, job, sql):
     expected = duck_query(sql, directory)
     assert_frames_equal(job(spark, directory).toPandas(), expected)
-    # Hot keys cut into segments give the same rows.
+    # Keys cut at many borders give the same rows.
     assert_frames_equal(job(spark, directory, **SPLIT).toPandas(), expected)
 
 
@@ -39,10 +40,21 @@ def test_history_laws(spark):
     assert joined.count() == hist.count() == summary.count()
 
 
-def test_staged_input_gives_the_same_rows(spark, monkeypatch):
-    directory = scale_dirs()[0]
-    whole = running.source_running_sum(spark, directory).toPandas()
-    monkeypatch.setattr(running, "STAGE_MIN_BYTES", 0)
-    staged = running.source_running_sum(spark, directory)
-    assert any("distinct_readings" in f for f in staged.inputFiles())
-    assert_frames_equal(staged.toPandas(), whole)
+def test_many_large_keys_and_a_burst(spark):
+    """600 keys cross partition borders or share partitions; one key's rows arrive at one instant."""
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") < 20_000, -1).otherwise(F.col("id") % 600).alias("key"),
+        F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("at"), "id")
+    rows = rows.withColumn("key", F.when(F.col("key") >= 0, F.col("key")))  # the burst's key is null
+    out = scan.running(rows, ["key"], ["at", "id"], [scan.Running("n", "count", F.lit(1)), scan.Running("total", "sum", F.col("id"))],
+                       partitions=900).toPandas().sort_values(["at", "id"])
+    by_key = out.groupby("key", dropna=False)["id"]
+    assert len(out) == 60_000
+    assert (out["n"] == by_key.cumcount() + 1).all()
+    assert (out["total"] == by_key.cumsum()).all()
+
+
+def test_no_partition_holds_a_burst(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("key"), F.lit(0).alias("at"), "id")
+    parts = scan.ordered_parts(rows, ["key"], ["at", "id"], partitions=20).groupBy(scan.PART).count()
+    assert parts.agg(F.max("count")).first()[0] < 2_500

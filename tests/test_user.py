@@ -56,7 +56,7 @@ def test_user_aggregate_equals_builtin(spark):
 
 def test_exceedance_model_counts_and_held_out(spark):
     directory = scale_dirs()[-1]
-    model = user.value_exceedance_model(spark, directory, hot_rows=500).toPandas()
+    model = user.value_exceedance_model(spark, directory, partitions=7).toPandas()
     rows = duck_query("""SELECT source_id, x,
                             lag(x) OVER (PARTITION BY source_id ORDER BY arrival_time, reading_id) AS prev_x,
                             CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS day

@@ -43,7 +43,7 @@ def test_running_word_count_split_equals_whole(spark):
     """Cutting hot words into segments gives the same counts as one window."""
     directory = scale_dirs()[0]
     whole = words.running_word_count(spark, directory)
-    split = words.running_word_count(spark, directory, hot_rows=20, max_segments=64)
+    split = words.running_word_count(spark, directory, partitions=11)
     diff = whole.exceptAll(split).count() + split.exceptAll(whole).count()
     assert diff == 0
     laws = split.groupBy("word").agg(F.max("count").alias("m"), F.count("*").alias("n"))
