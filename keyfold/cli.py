@@ -17,7 +17,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     export = sub.add_parser("value-export", help="copy raw readings unchanged to a Parquet folder")
     export.add_argument("--input", required=True, help="reading files (file or folder)")
-    export.add_argument("--output", required=True, help="output folder (replaced)")
+    export.add_argument("--output", required=True, help="output folder, which must not exist yet")
     export.add_argument("--master", default=None, help="Spark master, when not set by the launcher")
     args = parser.parse_args(argv)
     spark = build_session("keyfold-value-export", master=args.master)

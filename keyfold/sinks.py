@@ -2,21 +2,23 @@
 
 Nothing here deletes data.  A table that a rerun must replace is a
 :class:`VersionedTable`: each run writes a new version folder and readers take
-the newest complete one.  Spark's commit protocol publishes a folder (and its
-``_SUCCESS`` marker) only after every task succeeded, so a lost executor
-never leaves half a table visible; :func:`write_once` uses that marker to make
-retried writes idempotent without removing anything.
+the newest complete one.  :func:`write_once` makes retried writes idempotent on
+any file system: each attempt has a folder of its own, an empty record beside
+it is created after all its data, and readers see recorded attempts only.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyfold.session import new_run_dir
 
+ATTEMPT = "attempt-"
+RECORD = "_committed-"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> str:
@@ -29,32 +31,43 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, folder, _ = _fs_path(spark, path)
+    fs, folder = _fs_path(spark, path)
     return bool(fs.exists(folder))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
-    fs, folder, jvm = _fs_path(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+def committed_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Data folders of the finished outputs among the folders matching ``pattern``, by folder name.
+
+    One listing finds all records.  Should two attempts at one output both
+    have finished, the same one counts for every reader.
+    """
+    fs, records = _fs_path(spark, f"{pattern}/{RECORD}*")
+    found: dict[str, str] = {}
+    for status in fs.globStatus(records) or []:
+        folder = status.getPath().getParent()
+        data = f"{folder.toString()}/{ATTEMPT}{status.getPath().getName().removeprefix(RECORD)}"
+        found[folder.getName()] = min(data, found.get(folder.getName(), data))
+    return found
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a committed output is already there.
+    """Write ``df`` below ``path`` unless a finished output is already there.
 
-    A retry after a failure finds either a committed folder (and skips) or
-    only uncommitted leftovers, which readers ignore; appending then adds the
-    one committed copy.  Returns whether it wrote.
+    What a failed attempt left behind has no record, so readers
+    (:func:`committed_outputs`) never see it.  Returns whether it wrote.
     """
-    if is_complete(df.sparkSession, path):
+    spark = df.sparkSession
+    if committed_outputs(spark, path):
         return False
-    write_table(df, path, partition_by, mode="append")
+    attempt = uuid.uuid4().hex
+    write_table(df, f"{path}/{ATTEMPT}{attempt}", partition_by)
+    fs, record = _fs_path(spark, f"{path}/{RECORD}{attempt}")
+    fs.create(record, False).close()
     return True
 
 
@@ -80,53 +93,36 @@ def _read_partitioned(spark: SparkSession, df: DataFrame, path: str, partition_b
 class VersionedTable:
     """A table that is replaced by writing a new numbered version folder.
 
-    Readers take the highest complete version (one with Spark's ``_SUCCESS``
-    marker), so a merge that fails half-way leaves the previous version in
-    place.  Old versions are kept; nothing is deleted.
+    Readers take the highest finished version, so a merge that fails half-way
+    leaves the previous version in place.  Old versions are kept; nothing is
+    deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _local(self) -> str:
-        return self.path.removeprefix("file:")
+    def _finished(self) -> dict[int, str]:
+        return {int(name.removeprefix("v=")): data
+                for name, data in committed_outputs(self.spark, f"{self.path}/v=*").items()}
 
     def versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        return sorted(self._finished())
+
+    def latest_path(self) -> str | None:
+        """The data folder of the newest version."""
+        finished = self._finished()
+        return finished[max(finished)] if finished else None
 
     def read(self, schema) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(schema).parquet(f"{self.path}/v={versions[-1]:06d}")
+        latest = self.latest_path()
+        return None if latest is None else self.spark.read.schema(schema).parquet(latest)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version; the previous ones stay untouched."""
-        versions = self.versions()
-        return self.write_version(df, (versions[-1] + 1) if versions else 1, partition_by)
+        return self.write_version(df, max(self.versions(), default=0) + 1, partition_by)
 
     def write_version(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as version ``version`` unless that version is already complete."""
-        if "://" not in self.path or self.path.startswith("file:"):
-            os.makedirs(self._local(), exist_ok=True)
-        write_once(df, self.version_path(version), partition_by)
+        """Write ``df`` as version ``version`` unless that version is already finished."""
+        write_once(df, f"{self.path}/v={version:06d}", partition_by)
         return version
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:06d}"
-
-    def latest_path(self) -> str | None:
-        versions = self.versions()
-        return self.version_path(versions[-1]) if versions else None
