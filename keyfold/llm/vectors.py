@@ -1,18 +1,18 @@
-"""Near-duplicate vectors by spherical-cap filters.
-
-A filter is a direction, and it takes all vectors that lean towards it by more
-than a threshold.  The directions form a random product code: each is put
-together from one short code word per block of coordinates, so the directions a
-vector exceeds are listed block by block, leaving out beginnings that can no
-longer reach the threshold, and never tried one by one.  Two close vectors share
-a filter with near certainty; vectors that share one are compared exactly.
+"""Near-duplicate vectors by shared filters.
+
+A filter is a direction, and every vector goes to the same number of filters:
+those it leans towards most.  The directions form a random product code: each is
+put together from one short code word per block of coordinates, so the best ones
+are found from the ranks of the words in each block and never tried one by one.
+Vectors that share a filter are compared exactly.  How many links that misses
+depends on the size of the table, so it is measured for that size on random
+pairs, and further codes are added until almost none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,46 +22,87 @@ from pyspark.sql import functions as F
 from keyfold.llm.groups import connected_components, pair_blocks, sorted_groups
 from keyfold.sinks import write_and_read
 
-#: Filters that a vector exceeds on average, and vectors that a filter takes on average.
-FILTERS_PER_VECTOR = 40
+#: Filters of one code that a vector goes to, and vectors that a filter takes on average.
+FILTERS_PER_VECTOR = 16
 VECTORS_PER_FILTER = 48
 #: Code words of one block; more directions need more blocks.
 WORDS_PER_BLOCK = 256
+#: Links at the lowest cosine that may be missed, and random pairs on which that is measured.
+MISSED_LINKS = 0.001
+MEASURED_PAIRS = 4000
+#: Vectors that are coded together.
+CODED_ROWS = 1024
 
 
 class ProductCode:
-    """Random directions in ``size`` dimensions, and the height of their caps."""
+    """Random directions in ``size`` dimensions, enough for a table of ``vectors``."""
 
-    def __init__(self, size: int, vectors: int):
-        share = min(0.1, VECTORS_PER_FILTER / max(vectors, 1))
-        directions = FILTERS_PER_VECTOR / share
+    def __init__(self, size: int, vectors: int, rng: np.random.Generator):
+        directions = FILTERS_PER_VECTOR * max(1.0, vectors / VECTORS_PER_FILTER)
         self.blocks = min(size, max(1, int(np.ceil(np.log(directions) / np.log(WORDS_PER_BLOCK)))))
         self.words = int(np.ceil(directions ** (1 / self.blocks)))
-        self.height = NormalDist().inv_cdf(1 - share)
-        rng = np.random.default_rng(size)
         rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
         self.parts = []
         for columns in np.array_split(np.arange(size), self.blocks):
             words = rng.standard_normal((self.words, len(columns)))
             words *= np.sqrt(len(columns)) / np.linalg.norm(words, axis=1, keepdims=True)
             self.parts.append(rotation[:, columns] @ words.T)
+        # a direction is beaten by all that have no worse word in any block, so the product of its ranks is bounded
+        self.ranks, product = np.zeros((1, 0), np.int64), np.ones(1, np.int64)
+        for _ in self.parts:
+            products = np.outer(product, np.arange(1, min(FILTERS_PER_VECTOR, self.words) + 1))
+            row, rank = np.nonzero(products <= FILTERS_PER_VECTOR)
+            self.ranks, product = np.column_stack([self.ranks[row], rank]), products[row, rank]
+
+    def filters(self, units: np.ndarray) -> np.ndarray:
+        """The numbers of the filters that each unit vector leans towards most."""
+        sums, codes = np.zeros((len(units), 1)), np.zeros((len(units), 1), np.int64)
+        for part, rank in zip(self.parts, self.ranks.T):
+            scores = units @ part
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :FILTERS_PER_VECTOR]
+            sums = sums + np.take_along_axis(scores, best, 1)[:, rank]
+            codes = codes * self.words + best[:, rank]
+        return np.take_along_axis(codes, np.argsort(-sums, axis=1, kind="stable")[:, :FILTERS_PER_VECTOR], 1)
+
+
+class Filters:
+    """As many product codes as it takes to miss almost no link at cosine ``least``.
+
+    Where that is more work than comparing all vectors, one filter takes them all.
+    """
 
-    def filters(self, unit: np.ndarray) -> np.ndarray:
-        """The numbers of all filters that a unit vector exceeds."""
-        scores = [unit @ part for part in self.parts]
-        rest = np.cumsum([0.0, *(s.max() for s in scores[:0:-1])])[::-1]
-        sums, codes = np.zeros(1), np.zeros(1, np.int64)
-        for s, best in zip(scores, rest):
-            sums = (sums[:, None] + s).ravel()
-            codes = (codes[:, None] * self.words + np.arange(self.words)).ravel()
-            reach = sums + best >= self.height
-            sums, codes = sums[reach], codes[reach]
-        return codes
+    def __init__(self, size: int, vectors: int, least: float):
+        rng = np.random.default_rng(size)
+        left, right = random_pairs(size, least, MEASURED_PAIRS, rng)
+        self.codes: list[ProductCode] = []
+        while len(left) > MISSED_LINKS * MEASURED_PAIRS:
+            if (len(self.codes) + 1) * FILTERS_PER_VECTOR * VECTORS_PER_FILTER >= vectors:
+                self.codes = []
+                break
+            code = ProductCode(size, vectors, rng)
+            self.codes.append(code)
+            missed = ~(code.filters(left)[:, :, None] == code.filters(right)[:, None, :]).any(axis=(1, 2))
+            left, right = left[missed], right[missed]
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        """The numbers of all filters of each unit vector."""
+        if not self.codes:
+            return np.zeros((len(units), 1), np.int64)
+        return np.hstack([code.filters(units) * len(self.codes) + i for i, code in enumerate(self.codes)])
+
+
+def random_pairs(size: int, cosine: float, pairs: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and one at ``cosine`` to each."""
+    left, aside = rng.standard_normal((2, pairs, size))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    aside -= (left * aside).sum(axis=1, keepdims=True) * left
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return left, cosine * left + np.sqrt(max(0.0, 1 - cosine * cosine)) * aside
 
 
 @lru_cache(maxsize=8)
-def _code(size: int, vectors: int) -> ProductCode:
-    return ProductCode(size, vectors)
+def _filters(size: int, vectors: int, least: float) -> Filters:
+    return Filters(size, vectors, least)
 
 
 def _compare(group: pa.Table, least: float) -> pa.RecordBatch:
@@ -130,12 +171,17 @@ def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for vector in batch.column("vector").to_pylist():
-                unit = np.array(vector, np.float64)
-                found.append(_code(len(vector), vectors).filters(unit / np.linalg.norm(unit)))
-            filters = pa.array(found, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, filters], names=[*batch.schema.names, "filters"])
+            found: list = [None] * batch.num_rows
+            sizes = batch.column("vector").value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                same = np.flatnonzero(sizes == size)
+                for rows in np.array_split(same, -(-len(same) // CODED_ROWS)):
+                    units = batch.column("vector").take(pa.array(rows)).flatten().to_numpy().reshape(-1, size).astype(np.float64)
+                    units /= np.linalg.norm(units, axis=1, keepdims=True)
+                    for row, filters in zip(rows.tolist(), _filters(size, vectors, least).of(units)):
+                        found[row] = filters
+            coded = pa.array(found, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, coded], names=[*batch.schema.names, "filters"])
 
     kind = classes.schema["vector"].dataType.simpleString()
     coded = classes.select(F.col("first_id").alias("id"), "copies", "vector").dropDuplicates(["id"]).mapInArrow(

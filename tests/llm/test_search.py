@@ -8,7 +8,7 @@ import numpy as np
 
 from keyfold.llm.chat import format_preferences
 from keyfold.llm.decontamination import find_passages
-from keyfold.llm.vectors import similar_vectors
+from keyfold.llm.vectors import Filters, random_pairs, similar_vectors
 
 
 def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark):
@@ -50,6 +50,15 @@ def test_vectors_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_vectors_of_large_tables_share_a_filter():
+    left, right = random_pairs(64, 0.95, 2000, np.random.default_rng(9))
+    for vectors in (20_000, 1_000_000):
+        filters = Filters(64, vectors, 0.95)
+        a, b = filters.of(left), filters.of(right)
+        assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() > 0.995
+        assert a.shape[1] <= 64
+
+
 def test_preference_pairs(spark):
     # made-up chat turns
     same = [(0, "system", "Be kind."), (1, "user", "Hi <|end|>")]
