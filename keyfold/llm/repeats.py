@@ -5,7 +5,8 @@ inside it, so equal windows have equal anchors wherever they stand.  Neighbourin
 windows mostly share their anchor and are handled as one run.  An anchor that
 occurs once settles all its windows; a run that occurs twice is repeated as a
 whole.  Only runs that share an anchor but differ, at the edges of a repeated
-passage, have their windows compared one by one.
+passage, have their windows counted one by one.  These are counted by their own
+hashes, so a phrase that many texts continue differently burdens no single task.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from keyfold.sinks import write_and_read
 
 WINDOW = 200
 GRAM = 50
-#: Differing runs are compared in portions of about this many bytes, whole anchors at a time.
-PORTION_BYTES = 1 << 20
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,22 +83,21 @@ def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
 
 
-def _compare_windows(rows: pa.Table, window: int) -> pa.RecordBatch:
-    """Stretches ``(key, start, windows)`` of windows that occur in two of the rows."""
-    raw, offsets = text_bytes(rows.column("bytes").combine_chunks())
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    at = np.flatnonzero(np.arange(len(raw)) + window <= offsets[row + 1])
-    hashes = window_hash(running_sums(raw), at, at + window)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    repeated = np.zeros(len(raw) + 1, bool)
-    repeated[at[order[1:][same]]] = True
-    repeated[at[order[:-1][same]]] = True
-    first, end = _stretches(repeated)  # the last 199 bytes of a row start no window, so no stretch crosses rows
-    owner = row[first]
-    keys, starts = rows.column("key").to_numpy(), rows.column("start").to_numpy()
-    return pa.RecordBatch.from_arrays([pa.array(keys[owner]), pa.array(starts[owner] + first - offsets[owner]), pa.array(end - first)],
-                                      names=["key", "start", "windows"])
+def _windows(runs: DataFrame, window: int) -> DataFrame:
+    """``(hash, key, start)`` of every window of ``runs(key, start, bytes)``."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, starts = batch.column("key").to_numpy(), batch.column("start").to_numpy()
+            for a, b in text_slices(batch.column("bytes")):
+                raw, offsets = text_bytes(batch.column("bytes").slice(a, b - a))
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+                at = np.flatnonzero(np.arange(len(raw)) + window <= offsets[row + 1])
+                hashes = window_hash(running_sums(raw), at, at + window)
+                row = row[at]
+                columns = [hashes.view(np.int64), keys[a + row], starts[a + row] + at - offsets[row]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "key", "start"])
+
+    return runs.select("key", "start", "bytes").mapInArrow(hashed, "hash long, key long, start long")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, gram: int = GRAM,
@@ -127,29 +125,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     edges = contents.join(mixed, "anchor", "left_semi").select("first.key", "first.start", "anchor")
     edges = write_and_read(spark, edges.withColumn("place", F.xxhash64("key", "start")), "edge_runs")
     candidates = _runs(texts, window, gram, True).withColumn("place", F.xxhash64("key", "start"))
-    candidates = keep_wanted(candidates, "place", edges)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            anchors = batch.column("anchor").to_numpy()
-            cuts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-            if waiting and waiting[-1].column("anchor")[-1].as_py() == anchors[0]:
-                cuts = cuts[1:]
-            start = 0
-            sizes = np.cumsum([0, *map(len, batch.column("bytes").to_pylist())])
-            for cut in cuts.tolist():
-                if size + sizes[cut] - sizes[start] >= PORTION_BYTES:
-                    yield _compare_windows(pa.Table.from_batches([*waiting, batch.slice(start, cut - start)]), window)
-                    waiting, size, start = [], 0, cut
-            if start < batch.num_rows:
-                waiting.append(batch.slice(start))
-                size += int(sizes[-1] - sizes[start])
-        if waiting:
-            yield _compare_windows(pa.Table.from_batches(waiting), window)
-
-    partly = (candidates.select("anchor", "key", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(compare, "key long, start long, windows long"))
+    candidates = keep_wanted(candidates, "place", edges).select("key", "start", "bytes")
+    windows = _windows(write_and_read(spark, candidates, "differing_runs"), window)
+    again = windows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    again = write_and_read(spark, again, "repeated_windows")
+    partly = keep_wanted(windows, "hash", again).select("key", "start", F.lit(1).cast("long").alias("windows"))
     whole = shared.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     spans = (whole.select("key", "start", "windows").unionByName(partly)
              .groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("repeated")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 from keyfold.llm.repeats import remove_repeats
@@ -39,3 +40,14 @@ def test_removal_equals_window_counts(spark):
     got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs).collect()}
     assert got == expected(texts, 200)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_phrase_in_every_text_is_spread_over_tasks(spark):
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choice("abcdef ") for _ in range(n))
+    phrase, longer = some(120), some(230)
+    texts = {i: some(250) + (longer if i % 10 == 0 else phrase) + some(250) for i in range(300)}
+    found = remove_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected(texts, 200)
+    # rows dealt by the anchor alone would put all texts with the phrase into one task
+    assert not re.search(r"hashpartitioning\(anchor#\d+L?, \d+\)", found._jdf.queryExecution().toString())
