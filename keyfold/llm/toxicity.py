@@ -6,7 +6,8 @@ a shorter beginning as its own, so unseen forms of a known stem score too.  One
 linear scan finds every passage whose score cannot be raised by making it longer
 or shorter.  Extreme-value statistics of clean texts tell how likely a passage of
 such a score is by chance in a text of that length, and the evidence of a text's
-passages adds up to its score.
+passages adds up to its score.  There, and only there, a word that comes again
+counts for less each time.
 """
 
 from __future__ import annotations
@@ -96,28 +97,32 @@ class ToxicityModel:
                 self.known[chunk] = value
         return value
 
-    def scores(self, text: str) -> np.ndarray:
-        """One score for each run without white space; a telling word counts at its first place only."""
-        chunks = text.split()
+    def scores(self, chunks: list[str]) -> np.ndarray:
+        """One score for each run without white space."""
         found = [*map(self.known.get, chunks)]
         if None in found:
             found = [self._chunk(c) if f is None else f for c, f in zip(chunks, found)]
-        out, seen = np.array(found, np.float64), set()
-        for i in np.flatnonzero(out > 0).tolist():
-            if chunks[i] in seen:
-                out[i] = -OFFSET
-            seen.add(chunks[i])
-        return out
-
-    def passages(self, text: str) -> list[tuple[int, int, float, float]]:
-        """Segments ``(first word, end, score, evidence)``; evidence is minus the log of the chance count."""
-        scores = self.scores(text)
+        return np.array(found, np.float64)
+
+    def passages(self, text: str) -> tuple[list[tuple[int, int, float, float]], float]:
+        """Segments ``(first word, end, score, evidence)``, and the evidence of the whole text.
+
+        Evidence is minus the log of the chance count.  In the sum, a passage
+        weighs as much as its telling words do when the n-th use of a word in
+        the text counts 1/n.
+        """
+        chunks = text.split()
+        scores = self.scores(chunks)
         chance = np.log(max(self.rate * len(scores), 1e-300)) if len(scores) else 0.0
-        return [(a, b, s, max(0.0, self.decay * s - chance)) for a, b, s in best_segments(scores)]
+        found = [(a, b, s, max(0.0, self.decay * s - chance)) for a, b, s in best_segments(scores)]
+        telling, damped, uses = np.maximum(scores, 0), np.zeros(len(scores)), Counter()
+        for i in np.flatnonzero(telling).tolist():
+            uses[chunks[i]] += 1
+            damped[i] = telling[i] / uses[chunks[i]]
+        return found, float(sum(e * damped[a:b].sum() / telling[a:b].sum() for a, b, _, e in found if e > 0))
 
-    def probability(self, passages: list[tuple[int, int, float, float]]) -> float:
-        x = np.log1p(sum(p[3] for p in passages))
-        return float(1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * x))))
+    def probability(self, evidence: float) -> float:
+        return float(1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * np.log1p(evidence)))))
 
 
 def _decay(scores: np.ndarray) -> float:
@@ -173,12 +178,12 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
         return ToxicityModel({}, 0.0, weights=(4.0 if 1 in toxic else -4.0, 0.0))
     model = counted([i for i, h in enumerate(half) if not h])
     check = [i for i, h in enumerate(half) if h]
-    clean = [model.scores(texts[i] or "") for i in check if not toxic[i]]
+    clean = [model.scores((texts[i] or "").split()) for i in check if not toxic[i]]
     clean = [s for s in clean if len(s)]
     model.decay = _decay(np.concatenate(clean) if clean else np.zeros(0))
     tops = [len(s) * np.exp(-model.decay * max([x[2] for x in best_segments(s)], default=0.0)) for s in clean]
     model.rate = 1 / max(float(np.mean(tops)), 1e-12) if tops else 1.0
-    evidence = np.array([np.log1p(sum(p[3] for p in model.passages(texts[i] or ""))) for i in check])
+    evidence = np.array([np.log1p(model.passages(texts[i] or "")[1]) for i in check])
     weights = _logistic(evidence, np.array([toxic[i] for i in check], np.float64))
     model.weights = weights
     model.known.clear()
@@ -207,9 +212,9 @@ def score_toxicity(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
         fitted = shared.value
         for batch in batches:
             found = [fitted.passages(t or "") for t in batch.column(1).to_pylist()]
-            spans = [[{"first": a, "end": b, "evidence": e} for a, b, _, e in f if e > 0] for f in found]
+            spans = [[{"first": a, "end": b, "evidence": e} for a, b, _, e in f if e > 0] for f, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fitted.probability(f) for f in found], pa.float64()), pa.array(spans, pa.list_(passage))],
+                [batch.column(0), pa.array([fitted.probability(e) for _, e in found], pa.float64()), pa.array(spans, pa.list_(passage))],
                 names=[id_col, "score", "passages"])
 
     return docs.select(id_col, text_col).mapInArrow(

@@ -9,7 +9,7 @@ import numpy as np
 
 from keyfold.llm.credentials import Automaton, find_secrets, learn_formats
 from keyfold.llm.language import identify_languages
-from keyfold.llm.toxicity import best_segments, score_toxicity
+from keyfold.llm.toxicity import ToxicityModel, best_segments, score_toxicity
 
 # made-up words of two languages and made-up insults, for the test only
 NORTH, SOUTH, INSULTS = ["hund", "katze", "wasser", "strasse"], ["perro", "gato", "agua", "calle"], ["blorf", "snarg"]
@@ -55,6 +55,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored[900].score == scored[901].score < 0.5 and scored[900].passages == []
 
 
+def test_every_toxic_passage_is_found():
+    model = ToxicityModel({w + " ": 4.5 for w in INSULTS}, 0.0, weights=(-4.0, 2.0))
+    once, calm = "blorf snarg blorf snarg", "of and " * 40
+    found, evidence = model.passages(f"{once} {calm}{once}")
+    assert [(a, b) for a, b, _, e in found if e > 0] == [(0, 4), (84, 88)]
+    assert found[0][3] == found[1][3] < evidence < 2 * found[0][3]
+
+
 def test_secret_spans_and_learned_formats(spark):
     rng = random.Random(4)
     key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))  # made-up keys
