@@ -160,15 +160,16 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
             counts[toxic[i]].update({level for w in words for level in _levels(w)})
             docs[toxic[i]] += 1
         clean_docs, toxic_docs = max(docs[0], 1), max(docs[1], 1)
-        share: dict[str, float] = {"": 0.5}
+        share: dict[str, tuple[float, float]] = {"": (0.5, 0.5)}  # toxic and clean, apart, as one may come near zero
         for level in sorted({*counts[0], *counts[1]}, key=len):
             stem = level.rstrip(" ") if level.endswith(" ") else level[:-1]
             while stem not in share:
                 stem = stem[:-1]
             a, b = counts[1][level] / toxic_docs, counts[0][level] / clean_docs
             scale = min(clean_docs, toxic_docs)
-            share[level] = (a * scale + PRIOR_DOCUMENTS * share[stem]) / ((a + b) * scale + PRIOR_DOCUMENTS)
-        return ToxicityModel({k: float(np.log(p / (1 - p))) for k, p in share.items() if k}, 0.0)
+            total = (a + b) * scale + PRIOR_DOCUMENTS
+            share[level] = tuple((x * scale + PRIOR_DOCUMENTS * prior) / total for x, prior in zip((a, b), share[stem]))
+        return ToxicityModel({k: float(np.log(t / c)) for k, (t, c) in share.items() if k}, 0.0)
 
     seen, half = [0, 0], []  # both halves get their share of each label
     for label in toxic:
