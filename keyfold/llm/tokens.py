@@ -185,8 +185,9 @@ class PrefixCounter:
         if known is None:
             if word.isascii() and "<|" not in word and (lower := word.lower()) != word:
                 known = self.word(lower)
-            elif word[-1] in ".," and word[-2:-1].isalpha() and "<|" not in word:
-                before = self.word(word[:-1])  # a mark after a letter is one more token
+            elif word[-1] in ".," and word[-2:-1].lower()[-1:].isalpha() and "<|" not in word:
+                # a mark after a letter is one more token, unless that letter's lower case ends in a mark itself
+                before = self.word(word[:-1])
                 known = type(before)([*before, before[-1] + 1]) if before[-1] < 255 else (*before, before[-1] + 1)
             else:
                 counts = self._counts(word)
