@@ -31,6 +31,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 SEQUENCE_TOKENS = 4096
 #: A group is packed once its documents hold this many tokens.
 GROUP_TOKENS = 1 << 21
+#: Marks that form a token piece of their own after letters: ASCII ones that begin no contraction or special token.
+MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
@@ -48,41 +50,50 @@ class WordEncoder:
         for w, e in zip(words, self.library.encode_batch_fast(words, add_special_tokens=False)):
             self.words[w] = np.array(e.ids, self.dtype).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words; those of letters only are encoded together, and forms of one word once."""
-        stems: dict[str, tuple[str, str]] = {}
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words.
+
+        A word of letters and then marks is the tokens of its lower-case stem and
+        those of its marks.  Stems are encoded many at a time, and once for all
+        their forms.  Other words are encoded as they are; so are those with a
+        letter whose lower case is no letter alone, as its rest joins the marks.
+        """
+        known, forms, lows, marks, others = self.words, [], [], [], []
         for w in words:
-            mark = w[-1] if w[-1] in ".," and len(w) > 1 else ""
-            stem = w[:-1] if mark else w
-            if stem.isalpha() and "Σ" not in stem and (stem := stem.lower()) + mark != w or mark and stem.isalpha():
-                stems[w] = (stem, mark)
-        wanted = {x for pair in stems.values() for x in pair if x} | (words - stems.keys())
-        wanted -= self.words.keys()
-        letters = [w for w in wanted if w.isalpha()]
-        for i in range(0, len(letters), 1000):
-            part = letters[i:i + 1000]
+            stem = w.rstrip(MARKS)
+            low = stem.lower()
+            if low.isalpha() and (low.isascii() or "Σ" not in stem):
+                if low != w:
+                    forms.append(w)
+                    marks.append(w[len(stem):])
+                lows.append(low)
+            else:
+                others.append(w)
+        stems = [low for low in set(lows) if low not in known]
+        for i in range(0, len(stems), 1000):
+            part = stems[i:i + 1000]
             ids = np.array(self.library.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids)
             cuts = (np.flatnonzero(self.closing[ids]) + 1) * self.dtype.itemsize
-            if len(cuts) == len(part):  # each word is one piece, and only its last token closes a word
+            if len(cuts) == len(part):  # each stem is one piece, and only its last token closes a word
                 raw = ids.astype(self.dtype).tobytes()
-                self.words.update(zip(part, (raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+                known.update(zip(part, (raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
             else:
                 self._single(part)
-        self._single([w for w in wanted if not w.isalpha()])
-        for w, (stem, mark) in stems.items():
-            self.words[w] = self.words[stem] + self.words[mark] if mark else self.words[stem]
+        known[""] = b""
+        self._single([mark for mark in set(marks) if mark not in known] + others)
+        for w, mark in zip(forms, marks):
+            known[w] = known[w.rstrip(MARKS).lower()] + known[mark]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as bytes of :attr:`dtype`; new words of all texts are encoded together."""
         split = [split_words(t) for t in texts]
-        words = {w for found in split for w in found}
-        long = {w for w in words if len(w) > LONGEST_REMEMBERED}
-        words -= long
-        missing = words - self.words.keys()
+        words = set().union(*split)
+        missing = [w for w in words if w not in self.words]
         if len(self.words) + len(missing) > REMEMBERED_WORDS:
             self.words.clear()
-            missing = words
-        self._learn(missing)
+            missing = [*words]
+        long = {w for w in missing if len(w) > LONGEST_REMEMBERED}
+        self._learn([w for w in missing if w not in long] if long else missing)
         once = {w: np.array(self.library.encode(w, add_special_tokens=False).ids, self.dtype).tobytes() for w in long}
         for found in split:
             yield b"".join([once[w] if w in once else self.words[w] for w in found] if once else map(self.words.__getitem__, found))
