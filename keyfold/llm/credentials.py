@@ -4,8 +4,8 @@ The fixed patterns are assignments to a password-like name, cloud access keys an
 long hexadecimal runs.  Their values are labelled examples of credential formats.
 For each kind a prefix tree of the examples is generalized into a probabilistic
 automaton by merging states whose continuations are statistically compatible.
-Every other long run of letters and digits is then scored by how much likelier an
-automaton makes it than the characters of ordinary text do.
+Every other run of credential characters that mixes letters and digits is then
+scored by how much likelier an automaton makes it than ordinary text does.
 """
 
 from __future__ import annotations
@@ -17,18 +17,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from keyfold.llm.hashing import text_bytes
+
 KINDS = ("assign", "access", "hex")
-#: Documents searched for example credentials.
-EXAMPLE_DOCUMENTS = 30_000
 #: Examples of each kind that an automaton is learned from, and their greatest length.
 EXAMPLES_PER_KIND = 600
 LONGEST_EXAMPLE = 128
 #: Chance of keeping two equal states apart in one comparison.
 MERGE_ALPHA = 0.01
+#: Least log-likelihood ratio of a whole run: short runs need clearer signs than long ones.
+LEAST_EVIDENCE = float(np.log(1e6))
+#: Standard deviations below the usual score at which a run no longer fits.
+SPREADS = 2.5
 
 REDACTION = "[secret]"
 
@@ -36,7 +40,8 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")  # characters and least length of an assigned value
+_DIGIT = re.compile(r"[0-9]")
 _MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 
 Span = tuple[int, int, str]
@@ -139,11 +144,16 @@ class Automaton:
 
 @dataclass
 class Formats:
-    """Automata by kind, the character frequencies of ordinary text, and each kind's least score."""
+    """Automata by kind, the character frequencies of ordinary text, and each kind's usual score and its spread."""
 
     automata: dict[str, Automaton]
     plain: dict[str, float]
-    least: dict[str, float]
+    usual: dict[str, tuple[float, float]]
+
+    def least(self, kind: str, length: int) -> float:
+        """The score that nearly all secrets of a length reach: the mean over few characters spreads more."""
+        mean, spread = self.usual[kind]
+        return max(0.0, mean - SPREADS * spread / length ** 0.5)
 
     def score(self, kind: str, text: str) -> float:
         """How much likelier, for each character, the format makes ``text`` than ordinary text does."""
@@ -154,34 +164,39 @@ class Formats:
     def spans(self, text: str, taken: list[Span]) -> list[Span]:
         """Runs that fit a learned format and overlap no fixed pattern."""
         out = []
+        if not _DIGIT.search(text):
+            return out
         for m in _CANDIDATE.finditer(text):
-            run = m[0]
-            if not _MIXED.search(run) or any(a < m.end() and m.start() < b for a, b, _ in taken):
+            run = m[0].rstrip(".")  # the end of a sentence
+            if len(run) < 6 or not _DIGIT.search(run) or not _MIXED.search(run):
                 continue
-            scores = {k: self.score(k, run) - self.least[k] for k in self.automata}
-            best = max(scores, key=scores.get, default=None)
-            if best is not None and scores[best] >= 0:
-                out.append((m.start(), m.end(), f"like_{best}"))
+            end = m.start() + len(run)
+            if any(a < end and m.start() < b for a, b, _ in taken):
+                continue
+            scores = {k: self.score(k, run) for k in self.automata}
+            fits = [k for k, s in scores.items() if s >= self.least(k, len(run)) and s * len(run) >= LEAST_EVIDENCE]
+            if fits:
+                out.append((m.start(), end, f"like_{max(fits, key=lambda k: scores[k] - self.usual[k][0])}"))
         return out
 
 
-def learn_formats(credentials: list[tuple[str, str]], plain_texts: list[str]) -> Formats:
+def learn_formats(credentials: list[tuple[str, str]], characters: dict[str, int]) -> Formats:
     """Learn one format from the ``(kind, value)`` examples of each kind.
 
-    A kind's least score is the lowest 2 % of examples that its automaton did not
-    see, and never below zero.  A kind with fewer than 20 examples is left out.
+    ``characters`` counts those of ordinary text.  A kind's usual score is that of the examples that its automaton did not see.  A kind with fewer than 20 examples is left out.
     """
-    counts = Counter(c for t in plain_texts for c in t)
-    total = sum(counts.values()) + len(counts) + 1
-    plain = {c: float(np.log((n + 1) / total)) for c, n in counts.items()}
+    total = sum(characters.values()) + len(characters) + 1
+    plain = {c: float(np.log((n + 1) / total)) for c, n in characters.items()}
     formats = Formats({}, plain, {})
     for kind in sorted({k for k, _ in credentials}):
         values = sorted({v for k, v in credentials if k == kind and len(v) <= LONGEST_EXAMPLE})
         values = sorted(values, key=lambda v: v[::-1])[:EXAMPLES_PER_KIND]  # an order that says nothing about the start
         if len(values) >= 20:
             formats.automata[kind] = Automaton(values[::2])
-            unseen = [formats.score(kind, v) for v in values[1::2]]
-            formats.least[kind] = max(0.0, float(np.quantile(unseen, 0.02)))
+            unseen = np.array([formats.score(kind, v) for v in values[1::2]])
+            lengths = np.array([len(v) for v in values[1::2]])
+            mean = float(unseen.mean())
+            formats.usual[kind] = mean, float(np.sqrt(np.mean((unseen - mean) ** 2 * lengths)))
     return formats
 
 
@@ -195,7 +210,39 @@ def redacted(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[at:]
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", example_documents: int = EXAMPLE_DOCUMENTS,
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The patterns' values in whole texts, and how often each ASCII character occurs outside them."""
+    for batch in batches:
+        kinds, values, inside = [], [], []
+        for text in batch.column(0).to_pylist():
+            at = 0
+            for a, b, kind in pattern_spans(text or ""):
+                kinds.append(kind)
+                values.append(_ASSIGN.fullmatch(text[a:b])[2] if kind == "assign" else text[a:b])
+                inside.append(text[max(a, at):b])
+                at = max(at, b)
+        counts = sum(sign * np.bincount(text_bytes(column)[0], minlength=256)[:128]
+                     for sign, column in ((1, batch.column(0)), (-1, pa.array(inside, pa.string()))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(kinds + ["plain"] * 128, pa.string()), pa.array(values + [chr(i) for i in range(128)], pa.string()),
+             pa.array([1] * len(kinds) + counts.tolist(), pa.int64())], names=["kind", "value", "n"])
+
+
+def corpus_formats(docs: DataFrame, text_col: str = "text") -> Formats:
+    """Formats of the secrets that the fixed patterns find in all texts.
+
+    Characters are counted over all texts.  Each kind's examples are those of its
+    distinct values with the smallest hashes, so a rare kind has all of its own
+    and the choice does not depend on partitioning.
+    """
+    found = docs.select(text_col).mapInArrow(_examples, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    found = found.filter((F.col("kind") == "plain") | (F.length("value") <= LONGEST_EXAMPLE))
+    first = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    rows = found.withColumn("nth", first).filter(F.col("nth") <= EXAMPLES_PER_KIND).collect()  # at most that many a kind
+    return learn_formats([(r.kind, r.value) for r in rows if r.kind != "plain"], {r.value: r.n for r in rows if r.kind == "plain"})
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  carry: tuple[str, ...] = (), redact: bool = False) -> DataFrame:
     """``(id, spans)`` of every whole text: an array of ``(start, end, kind)`` in code points.
 
@@ -203,33 +250,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     without its secrets, null for null.
 
     Kinds ``assign``, ``access`` and ``hex`` are the fixed patterns; ``like_``
-    and one of these names marks a run that fits the learned format only.  The
-    formats are learned from the patterns' values in about ``example_documents``
-    documents, chosen by a hash of the id.  Null and empty texts have no spans;
-    repeated rows are searched each; other columns are ignored.
+    and one of these names marks a run that fits the learned format only
+    (:func:`corpus_formats`).  Null and empty texts have no spans and an empty
+    table gives no rows; repeated rows are searched each; other columns are ignored.
     """
-    rows = docs.select(id_col, text_col)
-    share = min(1.0, example_documents / max(rows.count(), 1))
-    chosen = rows.filter(F.pmod(F.xxhash64(id_col, F.lit("examples")), F.lit(1 << 20)) < int(share * (1 << 20)))
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds, values = [], []
-            for i, text in enumerate(t or "" for t in batch.column(1).to_pylist()):
-                for a, b, kind in pattern_spans(text):
-                    value = _ASSIGN.fullmatch(text[a:b])[2] if kind == "assign" else text[a:b]
-                    kinds.append(kind)
-                    values.append(value)
-                if i % 100 == 0:
-                    kinds.append("plain")
-                    values.append(text[:500])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
-
-    found = chosen.mapInArrow(examples, "kind string, value string").filter(
-        (F.length("value") <= LONGEST_EXAMPLE) | (F.col("kind") == "plain")).distinct()
-    found = sorted((r.kind, r.value) for r in found.collect())
-    formats = learn_formats([f for f in found if f[0] != "plain"], [v for k, v in found if k == "plain"])
-    shared = docs.sparkSession.sparkContext.broadcast(formats)  # its size is bounded by the examples
+    shared = docs.sparkSession.sparkContext.broadcast(corpus_formats(docs, text_col))  # its size is bounded by the examples
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import numpy as np
 
 from keyfold.llm.credentials import Automaton, find_secrets, learn_formats
 from keyfold.llm.language import identify_languages
-from keyfold.llm.toxicity import ToxicityModel, best_segments, score_toxicity
+from keyfold.llm.toxicity import ToxicityModel, best_segments, fit_toxicity, score_toxicity
 
 # made-up words of two languages and made-up insults, for the test only
 NORTH, SOUTH, INSULTS = ["hund", "katze", "wasser", "strasse"], ["perro", "gato", "agua", "calle"], ["blorf", "snarg"]
@@ -84,4 +84,28 @@ def test_automaton_merges_a_repeating_format():
     words = ["id-" + "".join(rng.choice("01") for _ in range(rng.randint(1, 12))) for _ in range(400)]
     model = Automaton(words)
     assert model.log_likelihood("id-0101100101") > model.log_likelihood("di-2222222222") + 1
-    assert learn_formats([("few", "abc1")] * 3, ["text"]).automata == {}
+    assert learn_formats([("few", "abc1")] * 3, {"t": 2, "e": 1}).automata == {}
+
+
+def test_separate_vocabularies_of_many_texts():
+    rng = random.Random(11)
+    text = lambda words: " ".join(rng.choice(words) + rng.choice("abcdefgh") for _ in range(12))
+    toxic = [i % 2 for i in range(6000)]
+    texts = [text(("verminouslike", "wretchedness") if t else ("gardenpath", "riverside")) for t in toxic]
+    model = fit_toxicity(texts, toxic)
+    score = lambda t: model.probability(model.passages(t)[1])
+    assert score("wretchednessa verminouslikeb " * 5) > 0.9 > 0.1 > score("gardenpatha riversideb " * 5)
+
+
+def test_short_passwords_and_partitioning(spark):
+    rng = random.Random(12)
+    value = lambda n: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789") for _ in range(n))  # made-up values
+    texts = [f"some words here password: {value(10)} and more of them" for _ in range(300)] + [f"use {value(10)} to enter" for _ in range(60)]
+    texts += ["room 12 on 2024-01-05 with john12 at 10.30"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = [{r.doc_id: r.spans for r in find_secrets(docs.repartition(n)).collect()} for n in (1, 50)]
+    assert spans[0] == spans[1]
+    mixed = [i for i in range(300, 360) if re.search("[0-9]", texts[i])]  # runs without a digit are taken for words
+    assert np.mean([any(s.kind == "like_assign" and (s.start, s.end) == (4, 14) for s in spans[0][i]) for i in mixed]) > 0.8
+    assert all(spans[0][i] == [] for i in range(360, 380))
+    assert find_secrets(docs.limit(0)).count() == 0
