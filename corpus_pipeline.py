@@ -13,41 +13,57 @@ from pyspark.sql import functions as F
 from keyfold.llm.credentials import find_secrets
 from keyfold.llm.decontamination import find_passages
 from keyfold.llm.jobs import END_OF_DOCUMENT, VOCABULARY, read_corpus
-from keyfold.llm.language import UNDETERMINED, identify_languages
+from keyfold.llm.language import identify_languages
 from keyfold.llm.near_duplicates import near_duplicate_groups
 from keyfold.llm.packing import pack_documents
 from keyfold.llm.tokens import tokenizer_file
 from keyfold.sinks import write_and_read
 
 
+#: Languages of the corpus, and the least probability with which a document must be in one of them.
+LANGUAGES = ("de", "en", "es", "fr")
+LEAST_PROBABILITY = 0.8
+
+
+def _bundled(docs: DataFrame) -> DataFrame:
+    """Ids, texts and labels beside the whole row as one column, so that no result clashes with a column of the table."""
+    return docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("document"))
+
+
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go."""
-    named = identify_languages(docs, docs, carry=tuple(c for c in docs.columns if c != "doc_id"))
-    return named.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Documents that are surely in one of :data:`LANGUAGES`.
+
+    Null texts and texts without letters go.  Repeated rows are judged each.
+    """
+    named = identify_languages(_bundled(docs), docs, carry=("document",))
+    return named.filter(F.col("lang_pred").isin(*LANGUAGES) & (F.col("score") >= LEAST_PROBABILITY)).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    A repeated row stays once; documents without words stay.
+    """
     copies = near_duplicate_groups(docs).filter("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
+    """Documents that repeat no benchmark passage; null and empty texts repeat none."""
     leaks = find_passages(docs, read_corpus(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets replaced by a mark."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    clean = find_secrets(docs, carry=others, redact=True).withColumnRenamed("clean_text", "text")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, with their secrets replaced by a mark; a null text stays null."""
+    clean = find_secrets(_bundled(docs), carry=("document",), redact=True)
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return clean.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces in sequences of 4096 tokens."""
-    return pack_documents(docs, tokenizer_file(VOCABULARY), END_OF_DOCUMENT)
+    """The documents' pieces in sequences of 4096 tokens, with their token ids; a null text is an empty one."""
+    return pack_documents(docs, tokenizer_file(VOCABULARY), END_OF_DOCUMENT, with_ids=True)
 
 
 STAGES = [

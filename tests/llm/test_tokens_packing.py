@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyfold.llm.packing import pack_documents
+from keyfold.llm.packing import WordEncoder, pack_documents
 from keyfold.llm.tokens import PrefixCounter, count_tokens, fit_budget, read_vocabulary, tokenizer_file, tokens_before
 
 # made-up texts for the test: contractions, controls, other scripts, special strings, long runs
@@ -35,6 +35,15 @@ def test_counts_match_library_at_every_prefix(vocabulary):
         assert counter.table(text).tolist() == exact, text
 
 
+def test_words_that_end_in_marks(vocabulary):
+    counter, library = PrefixCounter(read_vocabulary(vocabulary)), Tokenizer.from_file(vocabulary)
+    encoder, rng = WordEncoder(read_vocabulary(vocabulary)), random.Random(3)
+    texts = ["BELEDİYESİ.", "İ,", "don't.", "x.<|endoftext|>,"] + ["".join(rng.choice("aiİIŞßΣé.,!'s<|>$9 한́") for _ in range(rng.randint(1, 9))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        exact = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, encoder.dtype).tolist() == exact and counter.total(text) == len(exact), text
+
+
 def test_count_tokens_whole_texts_and_tables(spark, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens string")
