@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.credentials import KINDS, find_secrets
 from keyfold.llm.decontamination import find_passages
+from keyfold.llm.divergence import source_divergence
 from keyfold.llm.language import identify_languages
 from keyfold.llm.near_duplicates import near_duplicate_groups
+from keyfold.llm.nearest import top_products
 from keyfold.llm.packing import pack_documents
+from keyfold.llm.phrases import fixed_phrases
 from keyfold.llm.repeats import remove_repeats
 from keyfold.llm.sampling import held_out
 from keyfold.llm.tokens import count_tokens, tokenizer_file
@@ -89,3 +92,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     part = held_out("doc_id", 5, 0)
     scored = score_toxicity(docs, docs.select("doc_id", "text").filter(~part).join(labels, "doc_id"))
     return scored.select("doc_id", part.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language, how far the other sources are from it, and the terms it overuses."""
+    return source_divergence(read_corpus(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed phrases of each language."""
+    return fixed_phrases(read_corpus(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all embeddings, of every fiftieth one."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return top_products(vectors.filter("vec_id % 50 = 0"), vectors)
