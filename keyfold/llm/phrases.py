@@ -35,7 +35,7 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 TOP_PHRASES = 2000
 #: A shard is indexed once it has this many words.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 SCORE_UNIT = 2_000_000
 UNDETERMINED = "und"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.hashing import running_sums, text_bytes, window_hash
 
 #: Rows that a task counts together before it hands them on.
-POOLED_ROWS = 1 << 20
+POOLED_ROWS = 1 << 19
 #: Bits of a filter made by :func:`id_filter`: 8 MB, whatever the number of ids.
 FILTER_BITS = 1 << 26
 _PAGE_BITS = 1 << 15
