@@ -123,12 +123,16 @@ def param_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_current(spark, path, read_param_updates(spark, data_dir))
 
 
-def scored_events(spark: SparkSession, data_dir: str, **score_opts) -> DataFrame:
-    """Distinct valued readings of registered, modelled sources with their multiplier."""
+def modelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valued readings of registered sources with a model."""
     readings = keep_once(read_readings(spark, data_dir), "reading_id").filter(F.col("x").isNotNull())
     sources = read_sources(spark, data_dir).filter(F.col("model_id").isNotNull()).select("source_id", "model_id")
-    events = readings.join(sources, "source_id").select("reading_id", "model_id", "arrival_time", "x")
-    return P.score(events, history(spark, data_dir), **score_opts)
+    return readings.join(sources, "source_id").select("reading_id", "model_id", "arrival_time", "x")
+
+
+def scored_events(spark: SparkSession, data_dir: str, **score_opts) -> DataFrame:
+    """Distinct valued readings of registered, modelled sources with their multiplier."""
+    return P.score(modelled_events(spark, data_dir), history(spark, data_dir), **score_opts)
 
 
 def param_scoring(spark: SparkSession, data_dir: str, **score_opts) -> DataFrame:

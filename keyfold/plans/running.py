@@ -13,6 +13,7 @@ from keyfold.functions.keys import parity
 from keyfold.operators import threshold
 from keyfold.operators.dedup import keep_once
 from keyfold.operators.scan import Running, running
+from keyfold.operators.sessions import sessions
 from keyfold.sources.tables import read_readings
 
 ORDER = ["arrival_time", "reading_id"]
@@ -64,6 +65,26 @@ SELECT source_id, parity, reading_id, history FROM h WHERE x > 50
 """
 
 
+SOURCE_ACTIVITY_SESSIONS_SQL = """
+WITH r AS (
+  SELECT *, arrival_time - lag(arrival_time) OVER w >= INTERVAL 1 hour AS apart, lag(arrival_time) OVER w IS NULL AS first
+  FROM (SELECT DISTINCT * FROM readings) WINDOW w AS (PARTITION BY source_id ORDER BY arrival_time, reading_id)
+),
+n AS (SELECT *, sum(CAST(first OR apart AS INTEGER)) OVER (PARTITION BY source_id ORDER BY arrival_time, reading_id) AS no FROM r),
+s AS (
+  SELECT source_id, no, min(arrival_time) AS a, max(arrival_time) AS b, count(*) AS readings, coalesce(sum(x), 0) AS sum
+  FROM n GROUP BY source_id, no
+)
+SELECT source_id, a AT TIME ZONE 'UTC' AS session_start, b AT TIME ZONE 'UTC' AS session_end,
+       CAST(readings AS BIGINT) AS readings, CAST(sum AS BIGINT) AS sum,
+       (epoch_us(a) - epoch_us(lag(b) OVER (PARTITION BY source_id ORDER BY no))) // 1000 AS silence_ms
+FROM s
+"""
+
+#: Silence that ends a session.
+SESSION_GAP_MS = 3_600_000
+
+
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once."""
     return keep_once(read_readings(spark, data_dir), "reading_id")
@@ -113,3 +134,9 @@ def threshold_history(spark: SparkSession, data_dir: str, **scan_opts) -> DataFr
     """Per (source, parity) firing row (x > 50): the group's values through it."""
     out = threshold.history(_grouped(spark, data_dir), ["source_id", "parity"], ORDER, **scan_opts)
     return out.select("source_id", "parity", "reading_id", "history")
+
+
+def source_activity_sessions(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
+    """When each source was active, and how long it had been silent before."""
+    out = sessions(distinct_readings(spark, data_dir), "source_id", "arrival_time", "x", SESSION_GAP_MS, order=("reading_id",), **scan_opts)
+    return out.withColumnRenamed("rows", "readings")

@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(folder))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly below ``path``; none if there is no such folder."""
+    fs, below = _fs_path(spark, f"{path}/*")
+    return [status.getPath().getName() for status in fs.globStatus(below) or []]
+
+
 def committed_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
     """Data folders of the finished outputs among the folders matching ``pattern``, by folder name.
 
@@ -71,6 +77,23 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return True
 
 
+def write_together(outputs: dict[str, DataFrame], path: str) -> bool:
+    """Write several tables below ``path``, all of them or none, unless a finished attempt is already there.
+
+    One record commits them, so :func:`committed_outputs` gives the folder that
+    holds a subfolder for each name.  Returns whether it wrote.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    if committed_outputs(spark, path):
+        return False
+    attempt = uuid.uuid4().hex
+    for name, df in outputs.items():
+        write_table(df, f"{path}/{ATTEMPT}{attempt}/{name}")
+    fs, record = _fs_path(spark, f"{path}/{RECORD}{attempt}")
+    fs.create(record, False).close()
+    return True
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, name: str,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back.
