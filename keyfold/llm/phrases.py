@@ -140,8 +140,13 @@ def shard_phrases(ids: np.ndarray, first: np.ndarray, frequent: np.ndarray, pair
         phrases, _, times = found
         if pairs is None or length > 2:
             columns = [names[phrases[:, i] - 1] if i < length else np.zeros(len(phrases), np.uint64) for i in range(LONGEST_PHRASE)]
-            ids_of_pairs = pair_ids(*columns[:2]) if length == 2 else np.zeros(len(phrases), np.uint64)
-            yield pa.table([pa.array(c.view(np.int64)) for c in (*columns, ids_of_pairs, times)], names=[*_WORDS, "id", "n"])
+            yield pa.table([pa.array(c.view(np.int64)) for c in (*columns, times)], names=[*_WORDS, "n"])
+
+
+def _identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_ids(left, right).view(np.int64))], names=["id"])
 
 
 def _counted(rows: DataFrame, least: int, frequent: Broadcast, pairs: Broadcast | None = None) -> DataFrame:
@@ -163,8 +168,8 @@ def _counted(rows: DataFrame, least: int, frequent: Broadcast, pairs: Broadcast
         if waiting:
             yield from indexed()
 
-    counts = rows.mapInArrow(run, ", ".join(f"{c} long" for c in (*_WORDS, "id", "n")))
-    counts = counts.groupBy(*_WORDS, "id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    counts = rows.mapInArrow(run, ", ".join(f"{c} long" for c in (*_WORDS, "n")))
+    counts = counts.groupBy(*_WORDS).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     return write_and_read(rows.sparkSession, counts, "phrases")
 
 
@@ -195,7 +200,7 @@ def fixed_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     frequent = share(id_filter(words))
     pairs = _counted(rows, least, frequent)
-    longer = _counted(rows, least, frequent, share(id_filter(pairs)))
+    longer = _counted(rows, least, frequent, share(id_filter(pairs.select("w1", "w2").mapInArrow(_identified, "id long"))))
     phrases = pairs.unionByName(longer).select(F.filter(F.array(*_WORDS), lambda w: w != 0).alias("w"), F.col("n").alias("a"))
     size = F.size("w")
 
