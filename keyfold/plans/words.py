@@ -61,6 +61,19 @@ SELECT line_id, pos, source_id, word,
 FROM toks
 """
 
+SOURCE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_SOURCE_SQL}),
+w AS (
+  SELECT source_id, word, count, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS sources,
+         (SELECT count(DISTINCT source_id) FROM c) AS total FROM c
+),
+s AS (SELECT *, round(count * ln(total / sources), 6) AS score FROM w)
+SELECT source_id, CAST(row_number() OVER (PARTITION BY source_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, sources, score
+FROM s WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 WINDOWED_WORD_COUNT_SQL = f"""
 WITH toks AS ({TOKENS_SQL})
 SELECT time_bucket(INTERVAL 1 hour, received_at AT TIME ZONE 'UTC') AS window_start, word,
@@ -121,6 +134,22 @@ def word_count_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.histogram(_token_rows(spark, data_dir, keep=["source_id"]), by=["source_id"])
 
 
+def source_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each source apart: frequent there and used by few other sources.
+
+    A word's weight is its count times the logarithm of how many times more
+    sources there are than use it.  Ranking drops all but the first ``k`` rows of a
+    source in every task before it moves any.
+    """
+    counts = W.histogram(_token_rows(spark, data_dir, keep=["source_id"]), by=["source_id"])
+    used = counts.groupBy("word").agg(F.count("*").alias("sources"))
+    total = counts.agg(F.countDistinct("source_id").alias("total"))
+    score = F.round(F.col("count") * F.log(F.col("total") / F.col("sources")), 6)
+    weighted = counts.join(used, "word").join(F.broadcast(total)).withColumn("score", score).filter("score > 0")
+    rank = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("score"), "word"))
+    return weighted.withColumn("rank", rank).filter(F.col("rank") <= k).select("source_id", "rank", "word", "count", "sources", "score")
+
+
 def running_word_count(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Every token with its word's count so far in line arrival order.
 

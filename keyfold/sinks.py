@@ -46,6 +46,14 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.globStatus(below) or []]
 
 
+def set_file_times(spark: SparkSession, folders: str, latest: int) -> None:
+    """Set the files' times of change so that they follow the names of their folders, a second apart up to ``latest``."""
+    fs, pattern = _fs_path(spark, f"{folders}/*.parquet")
+    files = sorted((status.getPath() for status in fs.globStatus(pattern) or []), key=lambda path: path.toString())
+    for i, path in enumerate(files):
+        fs.setTimes(path, (latest - len(files) + i) * 1000, -1)
+
+
 def committed_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
     """Data folders of the finished outputs among the folders matching ``pattern``, by folder name.
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from conftest import assert_frames_equal, duck_query, scale_dirs
 from keyfold.functions.keys import utc_date
 from keyfold.operators.sessions import sessions
-from keyfold.plans import restated, running, streams
+from keyfold.plans import restated, running, streams, words
 from keyfold.sources.tables import read_readings, read_sources
 from keyfold.streaming import carried as C
 from keyfold.streaming.common import run_available
+from keyfold.streaming.replay import land_hours
 from test_streams import land
 
 
@@ -24,6 +25,8 @@ from test_streams import land
     (restated.stale_score_corrections, restated.STALE_SCORE_CORRECTIONS_SQL),
     (streams.streaming_window_fanout, streams.STREAMING_WINDOW_FANOUT_SQL),
     (restated.daily_totals_restated, restated.DAILY_TOTALS_RESTATED_SQL),
+    (streams.readings_replay_files, streams.READINGS_REPLAY_FILES_SQL),
+    (words.source_keywords, words.SOURCE_KEYWORDS_SQL),
 ], ids=lambda v: getattr(v, "__name__", "sql"))
 def test_jobs_match_sql(spark, directory, job, sql):
     assert_frames_equal(job(spark, directory).toPandas(), duck_query(sql, directory))
@@ -101,3 +104,14 @@ def test_loading_a_date_again_replaces_its_part(spark, tmp_path):
     assert_frames_equal(totals.read().toPandas(), before)
     assert totals.dates() == dates and before.groupby(["source_id", "day"]).size().max() > 1
     readings.unpersist()
+
+
+def test_replayed_hours_give_the_batch_result(spark, tmp_path):
+    directory = scale_dirs()[0]
+    readings = read_readings(spark, directory)
+    folders = land_hours(readings, str(tmp_path / "landing"))
+    assert land_hours(readings, str(tmp_path / "landing")) == folders
+    assert spark.read.parquet(folders).count() == readings.count()
+    run_available(C.start_window_fanout(spark, folders, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=150))
+    assert C.last_batch(spark, str(tmp_path / "out")) > 1
+    assert_frames_equal(C.read_window_fanout(spark, str(tmp_path / "out")).toPandas(), duck_query(streams.STREAMING_WINDOW_FANOUT_SQL, directory))
