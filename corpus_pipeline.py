@@ -56,9 +56,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark; a null text stays null."""
-    clean = find_secrets(_bundled(docs), carry=("document",), redact=True)
+    others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    clean = find_secrets(others, carry=("document",), redact=True)
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return clean.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    return clean.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

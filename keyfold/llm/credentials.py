@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from keyfold.llm.hashing import text_bytes
+from keyfold.llm.hashing import text_bytes, text_slices
 
 KINDS = ("assign", "access", "hex")
 #: Examples of each kind that an automaton is learned from, and their greatest length.
@@ -221,8 +221,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values.append(_ASSIGN.fullmatch(text[a:b])[2] if kind == "assign" else text[a:b])
                 inside.append(text[max(a, at):b])
                 at = max(at, b)
-        counts = sum(sign * np.bincount(text_bytes(column)[0], minlength=256)[:128]
-                     for sign, column in ((1, batch.column(0)), (-1, pa.array(inside, pa.string()))))
+        counts = np.zeros(128, np.int64)
+        for sign, column in ((1, batch.column(0)), (-1, pa.array(inside, pa.string()))):
+            for start, end in text_slices(column):  # counting widens each byte eightfold
+                counts += sign * np.bincount(text_bytes(column.slice(start, end - start))[0], minlength=256)[:128]
         yield pa.RecordBatch.from_arrays(
             [pa.array(kinds + ["plain"] * 128, pa.string()), pa.array(values + [chr(i) for i in range(128)], pa.string()),
              pa.array([1] * len(kinds) + counts.tolist(), pa.int64())], names=["kind", "value", "n"])
