@@ -30,13 +30,13 @@ def test_word_jobs_match_sql(spark, directory, job, sql):
 def test_tokenizer_rules(spark):
     df = spark.createDataFrame(
         [(1, "Café naïve foo_bar 3.14 don't"), (2, "İzel"), (3, ""), (4, "  ,;-- "), (5, None),
-         (6, "To be, or not to be,--that is the question:--")],
+         (6, "One line, then--one more LINE;: 2nd--")],
         "id int, text string")
     got = {r.id: r.t for r in df.select("id", tokens("text").alias("t")).collect()}
     assert got[1] == ["caf", "na", "ve", "foo_bar", "3", "14", "don", "t"]
     assert got[2] == ["i", "zel"]
     assert got[3] == [] and got[4] == [] and got[5] is None
-    assert got[6] == ["to", "be", "or", "not", "to", "be", "that", "is", "the", "question"]
+    assert got[6] == ["one", "line", "then", "one", "more", "line", "2nd"]
 
 
 def test_running_word_count_split_equals_whole(spark):
