@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.functions.folds import Fold
 from keyfold.functions.keys import MICROS_PER_HOUR, window_start
 from keyfold.functions.user import user_aggregate, user_filter, user_key, user_map, welford
 from keyfold.operators.dedup import keep_once
@@ -18,6 +21,24 @@ from keyfold.sources.tables import read_readings
 THRESHOLD = 50
 
 
+def _count_one(counts: Counter, x: int) -> Counter:
+    counts[x] += 1
+    return counts
+
+
+def _fall(earlier: tuple | None, later: tuple | None) -> tuple | None:
+    """Highest and lowest value and largest fall of two stretches of values that follow each other."""
+    if earlier is None or later is None:
+        return earlier or later
+    return max(earlier[0], later[0]), min(earlier[1], later[1]), max(earlier[2], later[2], earlier[0] - later[1])
+
+
+# The value that occurs most often, the smallest of equally frequent ones.
+COMMONEST = Fold(Counter, _count_one, lambda a, b: a + b, lambda counts: min(counts, key=lambda x: (-counts[x], x)), T.IntegerType())
+# The largest fall from a value to a later one, 0 if no later value is smaller.
+LARGEST_DROP = Fold(lambda: None, lambda state, x: _fall(state, (x, x, 0)), _fall, lambda state: state[2], T.LongType())
+
+
 def in_range(pdf: pd.DataFrame) -> pd.Series:
     """Caller filter: the value is present and within 0..99."""
     return pdf["x"].between(0, 99)

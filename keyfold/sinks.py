@@ -85,18 +85,19 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return True
 
 
-def write_together(outputs: dict[str, DataFrame], path: str) -> bool:
+def write_together(outputs: dict[str, DataFrame], path: str, partition_by: dict[str, list[str]] | None = None) -> bool:
     """Write several tables below ``path``, all of them or none, unless a finished attempt is already there.
 
     One record commits them, so :func:`committed_outputs` gives the folder that
-    holds a subfolder for each name.  Returns whether it wrote.
+    holds a subfolder for each name.  ``partition_by`` names the columns that
+    cut a table into folders of its own.  Returns whether it wrote.
     """
     spark = next(iter(outputs.values())).sparkSession
     if committed_outputs(spark, path):
         return False
     attempt = uuid.uuid4().hex
     for name, df in outputs.items():
-        write_table(df, f"{path}/{ATTEMPT}{attempt}/{name}")
+        write_table(df, f"{path}/{ATTEMPT}{attempt}/{name}", (partition_by or {}).get(name))
     fs, record = _fs_path(spark, f"{path}/{RECORD}{attempt}")
     fs.create(record, False).close()
     return True

@@ -5,6 +5,10 @@ one needs, such as rows that still wait.  One record commits them, so a repeated
 micro-batch changes nothing and a restart goes on from the last committed tables.
 The tables handed on hold open rows only, so a micro-batch costs as much as its
 own rows and those still waiting, however long the stream has run.
+
+A table that must be kept whole, such as one row for each source, is cut into
+buckets.  A micro-batch rewrites the buckets that it touches and hands on a list
+that says which micro-batch wrote each bucket last.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +43,25 @@ def last_batch(spark: SparkSession, root: str) -> int:
     return max((int(n.removeprefix("batch=")) for n in committed_outputs(spark, f"{root.rstrip('/')}/batch=*")), default=-1)
 
 
+BUCKET = "_bucket"
+PARTS_SCHEMA = "bucket long, batch long"
+
+
+def _read_buckets(spark: SparkSession, root: str, name: str, schema: str, parts: DataFrame) -> DataFrame:
+    """The buckets of table ``name`` that ``parts`` lists, each as its micro-batch left it."""
+    held = parts.collect()
+    folders = {batch_folder("", r.batch).removeprefix("/") for r in held}
+    data = committed_outputs(spark, f"{root.rstrip('/')}/{{{','.join(sorted(folders))}}}") if held else {}
+    paths = [f"{data[batch_folder('', r.batch).removeprefix('/')]}/{name}/{BUCKET}={r.bucket}" for r in held]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_kept_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Table ``name``, kept by :meth:`Step.change`, as the newest micro-batch left it."""
+    parts = read_output(spark, root, f"{name}_parts", PARTS_SCHEMA, last_batch(spark, root))
+    return _read_buckets(spark, root, name, schema, parts)
+
+
 class Step:
     """One micro-batch: its rows, what the one before handed on, and frames kept until all is written."""
 
@@ -55,6 +78,24 @@ class Step:
     def handed_on(self, name: str, schema: str) -> DataFrame:
         return read_output(self.spark, self.root, name, schema, self.batch_id - 1)
 
+    def change(self, name: str, schema: str, changes: DataFrame, bucket: Column,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """Outputs that bring table ``name`` up to date.
+
+        ``merge`` gets the rows so far of the buckets that ``changes`` touch, and
+        the changes, and returns all rows of these buckets.  ``bucket`` gives a
+        row's bucket, a whole number, from columns that both have.  The driver
+        sees bucket numbers only.
+        """
+        changes = self.keep(changes)
+        touched = [r[0] for r in changes.select(bucket.cast("long")).distinct().collect()]
+        parts = self.handed_on(f"{name}_parts", PARTS_SCHEMA)
+        is_touched = F.col("bucket").isin(touched)
+        merged = merge(_read_buckets(self.spark, self.root, name, schema, parts.filter(is_touched)), changes)
+        written = self.spark.createDataFrame([(b, self.batch_id) for b in touched], PARTS_SCHEMA)
+        return {name: merged.withColumn(BUCKET, bucket.cast("long")).repartition(BUCKET),
+                f"{name}_parts": parts.filter(~is_touched).unionByName(written).coalesce(1)}
+
 
 def start_steps(stream: DataFrame, root: str, checkpoint: str, outputs: Callable[[Step], dict[str, DataFrame]], *,
                 available_now: bool = True) -> StreamingQuery:
@@ -65,7 +106,8 @@ def start_steps(stream: DataFrame, root: str, checkpoint: str, outputs: Callable
             return
         step = Step(batch, root, batch_id)
         try:
-            write_together(outputs(step), folder)
+            tables = outputs(step)
+            write_together(tables, folder, {name: [BUCKET] for name, df in tables.items() if BUCKET in df.columns})
         finally:
             for df in step.kept:
                 df.unpersist()
