@@ -24,6 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Accumulators that a task of user_aggregate holds before it passes them on.
+HELD_KEYS = 100_000
+
 PandasFn = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -101,12 +104,20 @@ class Aggregate:
 
 def user_aggregate(df: DataFrame, keys: list[str], value: str, agg: Aggregate,
                    result_col: str = "result") -> DataFrame:
-    """Per ``keys``: ``agg`` over ``value``, with partial accumulators per task."""
+    """Per ``keys``: ``agg`` over ``value``, with partial accumulators per task.
+
+    A task passes its accumulators on whenever it holds ``HELD_KEYS``, so its memory
+    does not grow with the number of keys.
+    """
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
+
+        def passed_on() -> pd.DataFrame:
+            return pd.DataFrame([(*k, pickle.dumps(acc)) for k, acc in accs.items()], columns=[*keys, "_acc"])
+
         for pdf in batches:
             codes, uniques = pd.MultiIndex.from_frame(pdf[keys]).factorize()
             values = pdf[value].to_numpy()
@@ -119,9 +130,11 @@ def user_aggregate(df: DataFrame, keys: list[str], value: str, agg: Aggregate,
             for k, acc in zip(uniques, folded):
                 k = tuple(None if pd.isna(v) else v for v in k)
                 accs[k] = acc if k not in accs else agg.merge(accs[k], acc)
+            if len(accs) >= HELD_KEYS:
+                yield passed_on()
+                accs.clear()
         if accs:
-            rows = [(*k, pickle.dumps(acc)) for k, acc in accs.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_acc"])
+            yield passed_on()
 
     out_schema = T.StructType([*key_fields, T.StructField(result_col, agg.result_type)])
 
@@ -138,8 +151,8 @@ def user_aggregate(df: DataFrame, keys: list[str], value: str, agg: Aggregate,
             out[result_col] = results
             yield out
 
-    # The JVM groups the per-task accumulators of each key (at most one per
-    # task); Python merges them batch by batch.
+    # The JVM groups the accumulators of each key, few from each task; Python
+    # merges them batch by batch.
     grouped = (df.select(*keys, value).mapInPandas(partials, partial_schema)
                .groupBy(*keys).agg(F.collect_list("_acc").alias("_accs")))
     return grouped.mapInPandas(finish, out_schema)

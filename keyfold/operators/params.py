@@ -96,3 +96,30 @@ def current_values(history: DataFrame, existing: DataFrame | None = None) -> Dat
     merged = new if existing is None else existing.select(*new.columns).unionByName(new)
     latest = F.max_by(F.struct("val", "update_id", "received_at"), F.struct("received_at", "update_id"))
     return merged.groupBy("model_id").agg(latest.alias("_c")).select("model_id", "_c.*")
+
+
+def gate_effects(events: DataFrame, updates: DataFrame, gates: tuple[int, ...], in_use: int, **scan_opts) -> DataFrame:
+    """What each acceptance gate, in percent, does to each model's scores.
+
+    Updates (each once) and events are put in one order of time, in which one running
+    pass gives every event its multiplier at all gates.  Per gate and model with
+    events: ``accepted`` updates, ``readings``, their ``score_sum``, and how many have
+    ``changed``, that is, have another multiplier than at the gate ``in_use``.
+    """
+    none = F.lit(None)
+    points = (updates.select("model_id", F.col("received_at").alias("at"), F.lit(False).alias("is_event"), F.col("update_id").alias("id"),
+                             "val", "draw", none.cast("long").alias("x"))
+              .unionByName(events.select("model_id", F.col("arrival_time").alias("at"), F.lit(True).alias("is_event"), F.col("reading_id").alias("id"),
+                                         none.cast("int").alias("val"), none.cast("double").alias("draw"), F.col("x").cast("long").alias("x"))))
+    latest = running(points, ["model_id"], ["at", "is_event", "id"],
+                     [Running(f"at_{g}", "last", F.when(accepted(threshold=g / 100), F.col("val"))) for g in gates], **scan_opts)
+
+    def effect(gate: int) -> Column:
+        multiplier, usual = (F.coalesce(f"at_{g}", F.lit(DEFAULT_MULTIPLIER)) for g in (gate, in_use))
+        return F.struct(F.lit(gate).alias("gate"), F.count(F.when(accepted(threshold=gate / 100), 1)).alias("accepted"),
+                        F.count("x").alias("readings"), F.sum(F.col("x") * multiplier).alias("score_sum"),
+                        F.count(F.when(F.col("is_event") & (multiplier != usual), 1)).alias("changed"))
+
+    return (latest.groupBy("model_id").agg(F.array(*[effect(g) for g in gates]).alias("effects"))
+            .select("model_id", F.inline("effects")).filter("readings > 0")
+            .select("gate", "model_id", "accepted", "readings", "score_sum", "changed"))

@@ -84,6 +84,32 @@ SELECT model_id, time_bucket(INTERVAL 1 hour, arrival_time) AS window_start,
 FROM s GROUP BY 1, 2
 """
 
+GATES = (0, 25, 50, 75, 100)
+GATE_IN_USE = 50
+
+PARAM_GATE_BACKTEST_SQL = f"""
+WITH g AS (SELECT unnest({list(GATES)}) AS gate),
+a AS (
+  SELECT gate, model_id, received_at AT TIME ZONE 'UTC' AS received_at, update_id, val
+  FROM (SELECT DISTINCT * FROM param_updates) JOIN g ON draw > gate / 100.0 WHERE val IS NOT NULL
+),
+n AS (SELECT gate, model_id, count(*) AS accepted FROM a GROUP BY ALL),
+l AS (SELECT gate, model_id, received_at, arg_max(val, update_id) AS val FROM a GROUP BY ALL),
+ev AS (
+  SELECT gate, reading_id, model_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time, x
+  FROM (SELECT DISTINCT * FROM readings) JOIN sources USING (source_id), g WHERE x IS NOT NULL AND model_id IS NOT NULL
+),
+s AS (
+  SELECT ev.*, coalesce(val, 2) AS m
+  FROM ev ASOF LEFT JOIN l ON ev.gate = l.gate AND ev.model_id = l.model_id AND ev.arrival_time >= l.received_at
+)
+SELECT CAST(s.gate AS INTEGER) AS gate, s.model_id, CAST(coalesce(any_value(accepted), 0) AS BIGINT) AS accepted,
+       CAST(count(*) AS BIGINT) AS readings, CAST(sum(CAST(s.x AS BIGINT) * s.m) AS BIGINT) AS score_sum,
+       CAST(count(*) FILTER (s.m <> u.m) AS BIGINT) AS changed
+FROM s JOIN s u ON u.reading_id = s.reading_id AND u.gate = {GATE_IN_USE}
+LEFT JOIN n ON n.gate = s.gate AND n.model_id = s.model_id GROUP BY 1, 2
+"""
+
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct updates with their acceptance decision."""
@@ -150,3 +176,9 @@ def scored_hourly_totals(spark: SparkSession, data_dir: str, **score_opts) -> Da
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.sum(F.col("x").cast("long") * F.col("multiplier")).alias("score_sum"),
                  F.count(F.when(F.col("defaulted"), 1)).alias("defaulted")))
+
+
+def param_gate_backtest(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
+    """All scoring replayed with stricter and looser acceptance of updates, per gate and model."""
+    updates = keep_once(read_param_updates(spark, data_dir), "update_id")
+    return P.gate_effects(modelled_events(spark, data_dir), updates, GATES, GATE_IN_USE, **scan_opts)

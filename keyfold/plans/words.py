@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.keys import MICROS_PER_HOUR, utc_date, window_start
 from keyfold.functions.text import tokens
 from keyfold.operators import words as W
+from keyfold.sinks import write_and_read
 from keyfold.sources.tables import read_text_lines
 
 # DuckDB tokens of text_lines.  DuckDB maps a dotted capital I to a plain
@@ -217,3 +218,38 @@ def distinct_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("tokens"),
         F.count("word").alias("distinct_words"),
     )
+
+
+# Pairs seen this often by chance alone are left out, and so are those below the score.
+CHANCE_COUNT = 5
+PHRASE_SCORE = 100
+
+WORD_PHRASES_SQL = f"""
+WITH t AS ({TOKENS_SQL}),
+c AS (SELECT word, count(*) AS n FROM t GROUP BY word),
+p AS (
+  SELECT a.word, b.word AS next_word, count(*) AS count
+  FROM t a JOIN t b ON a.line_id = b.line_id AND b.pos = a.pos + 1 GROUP BY ALL
+),
+s AS (
+  SELECT p.word, next_word, CAST(p.count AS BIGINT) AS count, CAST(a.n AS BIGINT) AS word_count, CAST(b.n AS BIGINT) AS next_count,
+         (p.count - {CHANCE_COUNT}) * CAST((SELECT count(*) FROM t) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS score
+  FROM p JOIN c a ON a.word = p.word JOIN c b ON b.word = next_word
+)
+SELECT * FROM s WHERE score > {PHRASE_SCORE}
+"""
+
+
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of words that follow each other far more often than their own frequencies explain."""
+    words = read_text_lines(spark, data_dir).select(tokens("text").alias("words"))
+    counts = write_and_read(spark, W.histogram(words.select(F.explode("words").alias("word"))), "word_counts")
+    total = counts.agg(F.sum("count").cast("double")).first()[0] or 0.0
+    pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    following = F.arrays_zip(F.slice("words", F.lit(1), pairs).alias("word"), F.slice("words", F.lit(2), pairs).alias("next_word"))
+    often = (words.select(F.inline(following)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
+             .filter(F.col("count") > CHANCE_COUNT))
+    score = (F.col("count") - CHANCE_COUNT) * F.lit(total) / (F.col("word_count").cast("double") * F.col("next_count"))
+    return (often.join(counts.select("word", F.col("count").alias("word_count")), "word")
+            .join(counts.select(F.col("word").alias("next_word"), F.col("count").alias("next_count")), "next_word")
+            .select("word", "next_word", "count", "word_count", "next_count", score.alias("score")).filter(F.col("score") > PHRASE_SCORE))

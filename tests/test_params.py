@@ -20,6 +20,8 @@ CASES = [
     (params.param_scoring, params.PARAM_SCORING_SQL, {"partitions": 7}),
     (params.scored_hourly_totals, params.SCORED_HOURLY_TOTALS_SQL, {}),
     (params.scored_hourly_totals, params.SCORED_HOURLY_TOTALS_SQL, {"partitions": 7}),
+    (params.param_gate_backtest, params.PARAM_GATE_BACKTEST_SQL, {}),
+    (params.param_gate_backtest, params.PARAM_GATE_BACKTEST_SQL, {"partitions": 7}),
 ]
 
 

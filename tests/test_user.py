@@ -101,3 +101,13 @@ def test_loop_keeps_fractional_states(spark):
     df = spark.createDataFrame([(5.0,), (8.0,), (None,)], "y double")
     out = iterate_until(df, lambda f: f / 2, lambda f: f["y"] < 1, ["y"])
     assert sorted(r.y for r in out.collect()) == [0.5, 0.625]
+
+
+def test_user_aggregate_passes_accumulators_on(spark):
+    """More keys in one task than it holds, each in several batches, and one frequent key."""
+    from keyfold.functions.user import HELD_KEYS, user_aggregate, welford
+    keys = HELD_KEYS + 50_000
+    rows = spark.range(0, 2 * keys, 1, 1).selectExpr(f"IF(id % 4 = 0, -1, id % {keys}) AS k", "CAST(id % 10 AS int) AS x")
+    got = user_aggregate(rows, ["k"], "x", welford(), "s").select("k", F.col("s.n").alias("n"), F.round("s.mean", 6).alias("mean"))
+    exact = rows.groupBy("k").agg(F.count("x").alias("n"), F.round(F.avg("x"), 6).alias("mean"))
+    assert got.exceptAll(exact).isEmpty() and exact.exceptAll(got).isEmpty()

@@ -18,6 +18,7 @@ CASES = [
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
     (words.top_words_per_day, words.TOP_WORDS_PER_DAY_SQL),
     (words.distinct_words_per_hour, words.DISTINCT_WORDS_PER_HOUR_SQL),
+    (words.word_phrases, words.WORD_PHRASES_SQL),
 ]
 
 
