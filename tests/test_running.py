@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_frames_equal, duck_query, scale_dirs
-from keyfold.operators import scan
+from keyfold.operators import scan, threshold
 from keyfold.plans import running
 
 CASES = [
@@ -58,3 +58,11 @@ def test_no_partition_holds_a_burst(spark):
     rows = spark.range(20_000).select(F.lit(1).alias("key"), F.lit(0).alias("at"), "id")
     parts = scan.ordered_parts(rows, ["key"], ["at", "id"], partitions=20).groupBy(scan.PART).count()
     assert parts.agg(F.max("count")).first()[0] < 2_500
+
+
+def test_histories_of_one_key_are_built_in_many_tasks(spark):
+    values = spark.range(1, 9_001).select(F.floor(F.col("id") / 10_000).alias("key"), F.col("id").alias("pos"), (F.col("id") % 100).cast("int").alias("x"))
+    out = threshold.with_histories(values.filter("x > 50"), values, ["key"], "pos")
+    got = out.select("pos", "history", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 90 * 49 and all(list(r.history) == [i % 100 for i in range(1, r.pos + 1)] for r in got[::50])
+    assert len({r.task for r in got}) > 1
