@@ -9,11 +9,14 @@ own rows and those still waiting, however long the stream has run.
 A table that must be kept whole, such as one row for each source, is cut into
 buckets.  A micro-batch rewrites the buckets that it touches and hands on a list
 that says which micro-batch wrote each bucket last.
+
+Late copies are found in the same way (:meth:`Step.leave_out_copies`): each
+micro-batch writes the ids it read, and a list says which time they cover.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +34,20 @@ ORDER = ["arrival_time", "reading_id"]
 FANOUT_WINDOW_US = 4_000_000
 
 
+def _committed(spark: SparkSession, root: str, batches: Iterable[int]) -> dict[str, str]:
+    """Data folders of these micro-batches, by folder name."""
+    folders = sorted({batch_folder("", b).removeprefix("/") for b in batches})
+    return committed_outputs(spark, f"{root.rstrip('/')}/{{{','.join(folders)}}}") if folders else {}
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: str, batch_id: int | None = None) -> DataFrame:
     """Output ``name`` of all committed micro-batches below ``root``, or of one of them."""
     folder = batch_folder(root, batch_id) if batch_id is not None else f"{root.rstrip('/')}/batch=*"
-    paths = [f"{data}/{name}" for data in committed_outputs(spark, folder).values()]
+    return _read_all(spark, committed_outputs(spark, folder), name, schema)
+
+
+def _read_all(spark: SparkSession, committed: dict[str, str], name: str, schema: str) -> DataFrame:
+    paths = [f"{data}/{name}" for data in committed.values()]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -50,8 +63,7 @@ PARTS_SCHEMA = "bucket long, batch long"
 def _read_buckets(spark: SparkSession, root: str, name: str, schema: str, parts: DataFrame) -> DataFrame:
     """The buckets of table ``name`` that ``parts`` lists, each as its micro-batch left it."""
     held = parts.collect()
-    folders = {batch_folder("", r.batch).removeprefix("/") for r in held}
-    data = committed_outputs(spark, f"{root.rstrip('/')}/{{{','.join(sorted(folders))}}}") if held else {}
+    data = _committed(spark, root, (r.batch for r in held))
     paths = [f"{data[batch_folder('', r.batch).removeprefix('/')]}/{name}/{BUCKET}={r.bucket}" for r in held]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
@@ -62,6 +74,10 @@ def read_kept_table(spark: SparkSession, root: str, name: str, schema: str) -> D
     return _read_buckets(spark, root, name, schema, parts)
 
 
+IDS_SCHEMA = "kind string, id long, at timestamp"
+SPANS_SCHEMA = "kind string, batch long, first timestamp, last timestamp"
+
+
 class Step:
     """One micro-batch: its rows, what the one before handed on, and frames kept until all is written."""
 
@@ -78,6 +94,24 @@ class Step:
     def handed_on(self, name: str, schema: str) -> DataFrame:
         return read_output(self.spark, self.root, name, schema, self.batch_id - 1)
 
+    def leave_out_copies(self) -> dict[str, DataFrame]:
+        """Take rows out of ``rows`` that an earlier micro-batch has read; return outputs by which later ones know these.
+
+        Rows equal in ``kind`` and ``id`` are copies, so their time ``at`` is equal too,
+        and only micro-batches that cover the same time are looked up.  While rows land
+        in order there are none.  The ids are in files, so memory does not grow with
+        the stream; the list handed on has a line for each kind and micro-batch.
+        """
+        spans = self.handed_on("spans", SPANS_SCHEMA)
+        own = self.rows.groupBy("kind").agg(F.lit(self.batch_id).cast("long").alias("batch"), F.min("at").alias("first"), F.max("at").alias("last"))
+        own = self.spark.createDataFrame(own.collect(), SPANS_SCHEMA)
+        same_time = (F.col("a.kind") == F.col("b.kind")) & (F.col("a.first") <= F.col("b.last")) & (F.col("b.first") <= F.col("a.last"))
+        batches = [r[0] for r in spans.alias("a").join(own.alias("b"), same_time).select("a.batch").distinct().collect()]
+        if batches:
+            read = _read_all(self.spark, _committed(self.spark, self.root, batches), "ids", IDS_SCHEMA)
+            self.rows = self.keep(self.rows.join(read, ["kind", "id"], "left_anti").select(*self.rows.columns))
+        return {"ids": self.rows.select("kind", "id", "at"), "spans": spans.unionByName(own).coalesce(1)}
+
     def change(self, name: str, schema: str, changes: DataFrame, bucket: Column,
                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[str, DataFrame]:
         """Outputs that bring table ``name`` up to date.
@@ -98,15 +132,19 @@ class Step:
 
 
 def start_steps(stream: DataFrame, root: str, checkpoint: str, outputs: Callable[[Step], dict[str, DataFrame]], *,
-                available_now: bool = True) -> StreamingQuery:
-    """Run ``outputs`` on every micro-batch of ``stream`` and commit the tables that it names together."""
+                each_once: bool = False, available_now: bool = True) -> StreamingQuery:
+    """Run ``outputs`` on every micro-batch of ``stream`` and commit the tables that it names together.
+
+    With ``each_once``, rows equal in ``kind`` and ``id`` are copies, and the step has the first of them only.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(root, batch_id)
         if committed_outputs(batch.sparkSession, folder):
             return
-        step = Step(batch, root, batch_id)
+        step = Step(batch.dropDuplicates(["kind", "id"]) if each_once else batch, root, batch_id)
         try:
-            tables = outputs(step)
+            ids = step.leave_out_copies() if each_once else {}
+            tables = {**outputs(step), **ids}
             write_together(tables, folder, {name: [BUCKET] for name, df in tables.items() if BUCKET in df.columns})
         finally:
             for df in step.kept:
@@ -191,14 +229,16 @@ def start_live_scoring(spark: SparkSession, readings: str, updates: str, sources
     score is written once and never revised.  Each update is acknowledged in the
     same output, ``scored``.  Of the parameters, those that a waiting or later
     reading can need are handed on: the latest of each model and any newer ones.
-    Each stream must land in order of its own times.
+    Each stream must land in order of its own times.  Copies count once, also those
+    that land again later.
     """
     models = sources.filter(F.col("model_id").isNotNull()).select("source_id", "model_id")
-    events = (file_stream(spark, readings, READINGS_SCHEMA, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["reading_id"])
+    events = (file_stream(spark, readings, READINGS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
               .filter(F.col("x").isNotNull()).join(models, "source_id")
               .select(F.lit("event").alias("kind"), F.col("reading_id").alias("id"), "model_id", F.col("arrival_time").alias("at"), "x", F.lit(False).alias("accepted")))
-    changes = P.param_history(file_stream(spark, updates, PARAM_UPDATES_SCHEMA, max_files_per_trigger=max_files_per_trigger)).select(
-        F.lit("ack").alias("kind"), F.col("update_id").alias("id"), "model_id", F.col("received_at").alias("at"), F.col("val").alias("x"), "accepted")
+    changes = file_stream(spark, updates, PARAM_UPDATES_SCHEMA, max_files_per_trigger=max_files_per_trigger).select(
+        F.lit("ack").alias("kind"), F.col("update_id").alias("id"), "model_id", F.col("received_at").alias("at"), F.col("val").alias("x"),
+        P.accepted().alias("accepted"))
 
     def outputs(step: Step) -> dict[str, DataFrame]:
         is_event = F.col("kind") == "event"
@@ -219,7 +259,7 @@ def start_live_scoring(spark: SparkSession, readings: str, updates: str, sources
             "waiting": waiting, "params": params.filter(newer).unionByName(last), "clock": clock,
         }
 
-    return start_steps(events.unionByName(changes), out_dir, checkpoint, outputs, available_now=available_now)
+    return start_steps(events.unionByName(changes), out_dir, checkpoint, outputs, each_once=True, available_now=available_now)
 
 
 def read_live_scoring(spark: SparkSession, out_dir: str, settled_only: bool = False) -> DataFrame:

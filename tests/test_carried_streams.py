@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,25 @@ def test_live_scoring_whichever_stream_is_ahead(spark, tmp_path, landings):
     assert_frames_equal(got.toPandas(), duck_query(streams.STREAMING_SCORES_AND_ACKS_SQL, directory))
 
 
+def test_live_scoring_knows_late_copies_without_state_in_memory(spark, tmp_path):
+    directory = scale_dirs()[0]
+    landing, updates, out = (str(tmp_path / n) for n in ("readings", "updates", "out"))
+    tables = ((f"{directory}/readings.parquet", landing, "arrival_time"), (f"{directory}/param_updates.parquet", updates, "received_at"))
+    for table, folder, time in tables:
+        land(table, folder, time, 4, 0, 4)
+    start = functools.partial(C.start_live_scoring, spark, landing, updates, read_sources(spark, directory), out, str(tmp_path / "ckpt"),
+                              max_files_per_trigger=1)
+    query = run_available(start())
+    for _, folder, _ in tables:  # everything lands once more
+        for name in os.listdir(folder):
+            shutil.copy(f"{folder}/{name}", f"{folder}/again-{name}")
+    again = run_available(start())
+    assert C.last_batch(spark, out) == 7
+    assert not [p for q in (query, again) for p in q.recentProgress if p.stateOperators]
+    got = C.read_live_scoring(spark, out).drop("multiplier")
+    assert_frames_equal(got.toPandas(), duck_query(streams.STREAMING_SCORES_AND_ACKS_SQL, directory))
+
+
 def test_live_scoring_before_any_update(spark, tmp_path):
     directory = scale_dirs()[0]
     landing = str(tmp_path / "readings")
