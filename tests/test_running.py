@@ -66,3 +66,20 @@ def test_histories_of_one_key_are_built_in_many_tasks(spark):
     got = out.select("pos", "history", F.spark_partition_id().alias("task")).collect()
     assert len(got) == 90 * 49 and all(list(r.history) == [i % 100 for i in range(1, r.pos + 1)] for r in got[::50])
     assert len({r.task for r in got}) > 1
+
+
+def test_long_histories_are_given_out_one_at_a_time(spark):
+    """2,000 histories of one segment, 8 GB together, pass through a task that could not hold them."""
+    values = spark.range(1, 1_000_001).select(F.lit(1).alias("key"), F.col("id").alias("pos"), (F.col("id") % 100).cast("int").alias("x"))
+    out = threshold.with_histories(values.filter("pos > 998000"), values, ["key"], "pos")
+    out.write.format("noop").mode("overwrite").save()
+
+
+def test_tasks_give_out_long_histories_first(spark):
+    """Keys of many lengths share tasks; lengths fall from segment to segment."""
+    values = (spark.range(1, 40).select(F.col("id").alias("key"), F.explode(F.sequence(F.lit(1), F.col("id") * 10)).alias("pos"))
+              .withColumn("x", F.lit(60)))
+    out = threshold.with_histories(values, values, ["key"], "pos", segment_rows=10)
+    tasks = out.select(F.floor((F.size("history") - 1) / 10).alias("segment")).rdd.glom().collect()
+    assert sum(map(len, tasks)) == 7_800
+    assert all([r.segment for r in rows] == sorted((r.segment for r in rows), reverse=True) for rows in tasks)
